@@ -50,3 +50,15 @@ def broadcast_if_small(df: DataFrame, max_rows: int) -> DataFrame:
     """
     n = df.limit(max_rows + 1).count()
     return F.broadcast(df) if n <= max_rows else df
+
+
+def output_dir(spark: SparkSession, name: str) -> str:
+    """Folder for a job's written output.
+
+    ``dealflow.output.dir`` names the root when set; otherwise outputs go under
+    the shared checkpoint folder, which every executor can reach.
+    """
+    root = spark.conf.get("dealflow.output.dir", None)
+    if not root:
+        root = checkpoint_dir(spark).rstrip("/") + "/dealflow-output"
+    return root.rstrip("/") + "/" + name

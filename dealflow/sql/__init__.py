@@ -1,0 +1,18 @@
+"""Reference SQL (DuckDB dialect) stating what some queries return.
+
+Each ``<query>.sql`` file beside this module computes one query's result from
+the landed tables, registered as views under their table names. Tests run the
+Spark job and the SQL on the same small tables and compare.
+"""
+
+from __future__ import annotations
+
+from importlib import resources
+
+
+def oracle_queries() -> dict[str, str]:
+    out = {}
+    for entry in resources.files(__name__).iterdir():
+        if entry.name.endswith(".sql"):
+            out[entry.name[:-4]] = entry.read_text(encoding="utf-8")
+    return out
