@@ -112,10 +112,16 @@ def insurer_revenue(selected: DataFrame, k: int = 15) -> DataFrame:
 
 
 def billable_detail(selected: DataFrame) -> DataFrame:
-    """All selected billable cases, newest first, numbered from 1."""
+    """All selected billable cases, newest first, numbered from 1.
+
+    A deal can be invoiced more than once; such rows tie on creation time and
+    id, and are further ordered by insurer, status and approval date so the
+    numbering is the same on every run.
+    """
     rows = selected.select("deal_id", "insurer", "status", "value", "created", "approval")
     numbered = number_within(rows.withColumn("_all", F.lit(0)), ["_all"],
-                             [F.col("created").desc_nulls_last(), F.col("deal_id").asc()])
+                             [F.col("created").desc_nulls_last(), F.col("deal_id").asc(),
+                              F.col("insurer").asc(), F.col("status").asc(), F.col("approval").asc_nulls_first()])
     return numbered.select("position", "deal_id", "insurer", "status", "value", "created", "approval")
 
 

@@ -32,7 +32,10 @@ LATEST_PREFIX = "hs_v2_latest_time_in_"
 
 
 def prop(name: str | Column) -> Column:
-    """A deal property by (possibly computed) name; null when absent."""
+    """A deal property by (possibly computed) name; null when absent.
+
+    When a landed map repeats the key, the first value is returned.
+    """
     key = F.lit(name) if isinstance(name, str) else name
     return F.try_element_at(F.col("properties"), key)
 
@@ -80,10 +83,20 @@ def is_time_property(name: Column) -> Column:
             | name.startswith(ENTERED_PREFIX) | name.startswith(EXITED_PREFIX))
 
 
+def first_entries(m: Column) -> Column:
+    """The entries of a map, keeping only the first entry of a repeated key.
+
+    Landed maps can repeat a key; a lookup (``prop``) returns the first value,
+    so listing the entries follows the same rule.
+    """
+    entries = F.map_entries(m)
+    return F.filter(entries, lambda e, i: ~F.exists(F.slice(entries, F.lit(1), i), lambda x: x["key"] == e["key"]))
+
+
 def deal_times(deals: DataFrame) -> DataFrame:
     """Every timestamp-like property of every landed deal row, parsed to UTC."""
-    kv = deals.select("deal_id", "page_id", "page_pos",
-                      F.explode("properties").alias("property", "raw"))
+    kv = (deals.select("deal_id", "page_id", "page_pos", F.explode(first_entries(F.col("properties"))).alias("e"))
+          .select("deal_id", "page_id", "page_pos", F.col("e.key").alias("property"), F.col("e.value").alias("raw")))
     return (kv.filter(is_time_property(F.col("property")))
             .withColumn("ts", parse_crm_timestamp(F.col("raw"))))
 
