@@ -1,3 +1,4 @@
+import os
 from datetime import date, datetime
 
 from pyspark.sql import functions as F
@@ -132,3 +133,37 @@ def test_csv_export_round_trip(spark, tmp_path):
     header = open([p for p in (tmp_path / "export").iterdir() if p.name.startswith("part-")][0],
                   encoding="utf-8").readline().rstrip("\n")
     assert header == ";".join(FACT_COLUMNS)
+
+
+def test_read_deals_matches_duckdb_round_trip(spark, data_root):
+    """read_deals keeps the first landed in-window copy with its map unchanged,
+    repeated keys included; checked against DuckDB on the odd tables."""
+    import duckdb
+
+    from dealflow.plans import extract
+    from dealflow.plans import reference_sql
+
+    tables_dir = os.path.join(data_root, "odd")
+    got = extract.read_deals_job(spark, tables_dir).select(
+        "deal_id", "createdate", F.map_entries("properties").alias("e")).toPandas()
+    # createdate parsing is the deal_times rule; reuse its statement for the window test
+    times = reference_sql()["deal_times"]
+    con = duckdb.connect()
+    con.execute("SET TimeZone = 'UTC'")
+    for t in ("deals",):
+        con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{tables_dir}/{t}.parquet')")
+    want = con.sql(f"""
+        WITH t AS ({times}),
+        created AS (SELECT deal_id, page_id, page_pos, ts FROM t WHERE property = 'createdate')
+        SELECT d.deal_id, c.ts AS createdate, map_entries(d.properties) AS e
+        FROM deals d JOIN created c USING (deal_id, page_id, page_pos)
+        WHERE c.ts >= TIMESTAMP '2025-03-01' AND c.ts < TIMESTAMP '2026-02-01'
+        QUALIFY row_number() OVER (PARTITION BY d.deal_id ORDER BY d.page_id, d.page_pos) = 1
+    """).df()
+    assert len(got) == len(want)
+    g = {r.deal_id: (r.createdate, [(x["key"], x["value"]) for x in r.e]) for r in got.itertuples()}
+    w = {r.deal_id: (r.createdate, [(x["key"], x["value"]) for x in r.e]) for r in want.itertuples()}
+    assert g.keys() == w.keys()
+    for k in g:
+        assert g[k][0] == w[k][0], k
+        assert g[k][1] == w[k][1], k
