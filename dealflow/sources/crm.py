@@ -90,7 +90,9 @@ def first_entries(m: Column) -> Column:
     so listing the entries follows the same rule.
     """
     entries = F.map_entries(m)
-    return F.filter(entries, lambda e, i: ~F.exists(F.slice(entries, F.lit(1), i), lambda x: x["key"] == e["key"]))
+    firsts = F.filter(entries, lambda e, i: ~F.exists(F.slice(entries, F.lit(1), i), lambda x: x["key"] == e["key"]))
+    # Most maps repeat no key; only those pay for the pairwise filter.
+    return F.when(F.size(F.array_distinct(F.map_keys(m))) == F.size(m), entries).otherwise(firsts)
 
 
 def deal_times(deals: DataFrame) -> DataFrame:
