@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from dealflow.functions.text import col_of
 
@@ -27,9 +28,9 @@ def duration_label(seconds: Column | str) -> Column:
 
 
 def one_decimal_drop_zero(c: Column | str) -> Column:
-    """Number as text with one decimal, a final ``.0`` dropped; null as ``-``."""
-    c = col_of(c)
-    txt = F.call_function("format_number", c.cast("double"), F.lit("0.0"))
+    """Number as text with one decimal, a final ``.0`` dropped; null or NaN as ``-``."""
+    c = col_of(c).cast("double")
+    txt = F.call_function("format_number", F.when(~F.isnan(c), c), F.lit("0.0"))
     return F.coalesce(F.regexp_replace(txt, r"\.0$", ""), F.lit("-"))
 
 
@@ -45,3 +46,15 @@ def euro_label(amount: Column) -> Column:
 
 def days_label(days: Column) -> Column:
     return F.concat(F.call_function("format_number", days.cast("double"), F.lit("0.0")), F.lit(" dagen"))
+
+
+def format_report(df: DataFrame) -> DataFrame:
+    """Every numeric column as display text: one decimal, a final ``.0`` dropped,
+    missing as ``-``; other columns unchanged."""
+    cols = []
+    for f in df.schema.fields:
+        if isinstance(f.dataType, T.NumericType):
+            cols.append(one_decimal_drop_zero(F.col(f"`{f.name}`")).alias(f.name))
+        else:
+            cols.append(F.col(f"`{f.name}`"))
+    return df.select(*cols)

@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 
 from dealflow.config import BENCHMARK_COACH, DEFAULT_RULES, OTHER_PHASE, Rules
 from dealflow.functions.rounding import round_binary, round_half_even
+from dealflow.functions.labels import format_report
 from dealflow.operators.billing import DROPOUT_B, FULL_B, with_policy_b
 from dealflow.operators.phases import with_phase
 from dealflow.operators.ranking import number_within
@@ -319,6 +320,12 @@ def phase_profile_wide_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return phase_profile_wide(phase_profile(workload_rows(p), coach_count(p)))
 
 
+def phase_profile_display_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The wide phase profile as the report shows it: numbers with one decimal,
+    a final ``.0`` dropped, missing values as ``-``."""
+    return format_report(phase_profile_wide_job(spark, tables_dir))
+
+
 def coach_case_detail_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return coach_case_detail(workload_rows(_period(spark, tables_dir)))
 

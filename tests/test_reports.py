@@ -100,3 +100,23 @@ def test_top_k_matches_brute_force(spark):
     assert got == [(k + 1, r[2]) for k, r in enumerate(want)]
     per_group = top_k(df, [F.col("v").desc(), F.col("id").asc()], 3, group=["grp"]).collect()
     assert len(per_group) == sum(min(3, sum(1 for r in rows if r[0] == g)) for g in {r[0] for r in rows})
+
+
+def test_display_profile_is_the_wide_profile_formatted(spark, data_root):
+    tables_dir = os.path.join(data_root, "odd")
+    wide = coaches.phase_profile_wide_job(spark, tables_dir).toPandas()
+    shown = coaches.phase_profile_display_job(spark, tables_dir).toPandas()
+
+    def rule(v):
+        if v is None or v != v:
+            return "-"
+        s = f"{float(v):.1f}"
+        return s[:-2] if s.endswith(".0") else s
+
+    key = ["scope", "metric_order"]
+    wide = wide.sort_values(key).reset_index(drop=True)
+    shown = shown.sort_values(key).reset_index(drop=True)
+    for col in wide.columns:
+        if col in ("scope", "metric", "metric_order"):
+            continue
+        assert list(shown[col]) == [rule(v) for v in wide[col]], col
