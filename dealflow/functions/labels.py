@@ -58,3 +58,15 @@ def format_report(df: DataFrame) -> DataFrame:
         else:
             cols.append(F.col(f"`{f.name}`"))
     return df.select(*cols)
+
+
+def revenue_label(n: Column, pct: Column, amount: Column) -> Column:
+    """``3 | 42.9%`` and, on a second line, whole euros (``€615``), as on the
+    revenue bars; the amount is rounded half to even."""
+    return F.concat(one_decimal_drop_zero(n), F.lit(" | "), one_decimal_drop_zero(pct), F.lit("%\n€"),
+                    F.rint(amount.cast("double")).cast("bigint").cast("string"))
+
+
+def share_label(n: Column, pct: Column) -> Column:
+    """``12 (34.5%)`` from a count and an already rounded percentage."""
+    return F.concat(n.cast("bigint").cast("string"), F.lit(" ("), pct.cast("double").cast("string"), F.lit("%)"))

@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from dealflow.config import BENCHMARK_COACH, DEFAULT_RULES, OTHER_PHASE, Rules
 from dealflow.functions.rounding import round_binary, round_half_even
-from dealflow.functions.labels import format_report
+from dealflow.functions.labels import count_with_pct, format_report, revenue_label
 from dealflow.operators.billing import DROPOUT_B, FULL_B, with_policy_b
 from dealflow.operators.phases import with_phase
 from dealflow.operators.ranking import number_within
@@ -280,6 +280,12 @@ def coach_revenue_mix_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return coach_revenue_mix(rev, revenue_benchmark(rev))
 
 
+def coach_revenue_labels_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The revenue mix with its bar labels: count and share, then whole euros."""
+    mix = coach_revenue_mix_job(spark, tables_dir)
+    return mix.withColumn("label", revenue_label(F.col("n"), F.col("pct"), F.col("amount")))
+
+
 def coach_time_to_revenue_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return coach_time_to_revenue(_period(spark, tables_dir))
 
@@ -310,6 +316,13 @@ def phase_distribution_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return phase_distribution(workload_rows(_period(spark, tables_dir)))
 
 
+def phase_distribution_labels_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The funnel distribution with its bar labels, ``n (p%)``; an empty
+    funnel shows ``0 (0.0%)``."""
+    dist = phase_distribution_job(spark, tables_dir)
+    return dist.withColumn("label", count_with_pct(F.col("n"), F.coalesce(F.col("pct"), F.lit(0.0))))
+
+
 def phase_profile_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     p = _period(spark, tables_dir)
     return phase_profile(workload_rows(p), coach_count(p))

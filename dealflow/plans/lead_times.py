@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from dealflow.config import DEFAULT_RULES, Rules
+from dealflow.functions.labels import share_label
 from dealflow.functions.rounding import round_half_even
 from dealflow.functions.text import norm
 from dealflow.functions.timestamps import floor_days, parse_sheet_date
@@ -234,6 +235,12 @@ def top_insurer_shares_job(spark, tables_dir):
     return top_insurer_shares(insurer_shares(_invoiced(spark, tables_dir)))
 
 
+def top_insurer_share_labels_job(spark, tables_dir):
+    """The ten largest insurers with their bar labels, ``n (pct%)``."""
+    top = top_insurer_shares_job(spark, tables_dir)
+    return top.withColumn("label", share_label(F.col("n"), F.col("pct")))
+
+
 def largest_insurers_share_job(spark, tables_dir):
     return largest_insurers_share(insurer_shares(_invoiced(spark, tables_dir)))
 

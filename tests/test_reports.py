@@ -120,3 +120,20 @@ def test_display_profile_is_the_wide_profile_formatted(spark, data_root):
         if col in ("scope", "metric", "metric_order"):
             continue
         assert list(shown[col]) == [rule(v) for v in wide[col]], col
+
+
+def test_chart_labels_follow_python_formatting(spark, data_root):
+    tables_dir = os.path.join(data_root, "odd")
+
+    def one(v):
+        s = f"{float(v):.1f}"
+        return s[:-2] if s.endswith(".0") else s
+
+    for r in coaches.phase_distribution_labels_job(spark, tables_dir).collect():
+        pct = r["pct"] if r["pct"] is not None else 0.0
+        assert r["label"] == f"{int(r['n'])} ({pct:.1f}%)"
+    for r in coaches.coach_revenue_labels_job(spark, tables_dir).collect():
+        euros = int(round(r["amount"]))
+        assert r["label"] == f"{one(r['n'])} | {one(r['pct'])}%\n€{euros}"
+    for r in lead_times.top_insurer_share_labels_job(spark, tables_dir).collect():
+        assert r["label"] == f"{r['n']} ({r['pct']}%)"
