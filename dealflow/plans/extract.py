@@ -14,7 +14,9 @@ from dealflow.operators.enrich import with_first_guidance_set, with_stage_contex
 from dealflow.plans.etl import FACT_COLUMNS, deal_facts, extracted_deals
 from dealflow.session import output_dir, use_utc
 from dealflow.sources import crm
-from dealflow.sources.export import FACT_SCHEMA, read_semicolon_csv, write_parquet_table, write_semicolon_csv
+from dealflow.sources.export import (
+    FACT_SCHEMA, latest_version, new_version, read_semicolon_csv, write_parquet_table, write_semicolon_csv,
+)
 from dealflow.sources.tables import Tables
 
 
@@ -89,24 +91,34 @@ def any_deal_in_window(deals: DataFrame, rules: Rules = DEFAULT_RULES) -> bool:
     return hit.limit(1).count() > 0
 
 
-def run_deal_facts(spark: SparkSession, tables_dir: str, path: str, rules: Rules = DEFAULT_RULES) -> bool:
-    """Write the fact table to ``path``, replacing the previous run's.
+def run_deal_facts(spark: SparkSession, tables_dir: str, root: str, rules: Rules = DEFAULT_RULES) -> str | None:
+    """Write the fact table as a new version under ``root``, which then replaces
+    the previous run's for every reader (``read_deal_facts``).
 
-    Writes nothing (and keeps the previous table) when no deal qualifies.
-    Returns whether a table was written.
+    Writes nothing (the previous version stays current) when no deal qualifies.
+    Returns the written folder, or None.
     """
     t = _tables(spark, tables_dir)
     if not any_deal_in_window(t.deals, rules):
-        return False
+        return None
     facts = deal_facts(t.deals, t.pipelines, t.owners, t.contacts, t.deal_history, rules)
+    path = new_version(root)
     write_parquet_table(facts.select(*FACT_COLUMNS), path)
-    return True
+    return path
+
+
+def read_deal_facts(spark: SparkSession, root: str) -> DataFrame | None:
+    """The current fact table: the newest completed version under ``root``."""
+    path = latest_version(spark, root)
+    return spark.read.schema(FACT_SCHEMA).parquet(path) if path else None
 
 
 def deal_facts_etl_job(spark, tables_dir):
-    path = output_dir(spark, "deal_facts")
-    if run_deal_facts(spark, tables_dir, path):
-        return spark.read.schema(FACT_SCHEMA).parquet(path)
+    """Run the extract job and return the table it wrote; with no qualifying
+    deal nothing is written and the (empty) fact plan is returned."""
+    written = run_deal_facts(spark, tables_dir, output_dir(spark, "deal_facts"))
+    if written is not None:
+        return spark.read.schema(FACT_SCHEMA).parquet(written)
     return deal_facts(*(getattr(_tables(spark, tables_dir), n)
                         for n in ("deals", "pipelines", "owners", "contacts", "deal_history")))
 
@@ -122,7 +134,7 @@ def read_deal_facts_csv(spark: SparkSession, path: str) -> DataFrame:
 
 def deal_facts_csv_export_job(spark, tables_dir):
     t = _tables(spark, tables_dir)
-    path = output_dir(spark, "hubspot_export_raw")
+    path = new_version(output_dir(spark, "hubspot_export_raw"))
     export_deal_facts_csv(deal_facts(t.deals, t.pipelines, t.owners, t.contacts, t.deal_history), path)
     back = read_deal_facts_csv(spark, path)
     return back.select("deal_id", "dealname", "createdate", "status_bucket", "declarabel_status",

@@ -167,3 +167,29 @@ def test_read_deals_matches_duckdb_round_trip(spark, data_root):
     for k in g:
         assert g[k][0] == w[k][0], k
         assert g[k][1] == w[k][1], k
+
+
+def test_fact_table_runs_add_versions_and_the_newest_is_read(spark, data_root, tmp_path):
+    """A second run writes a new version beside the first; readers see the newest,
+    and the first stays on disk untouched."""
+    from dealflow.plans.extract import read_deal_facts, run_deal_facts
+    from dealflow.sources.export import completed_children
+
+    root = str(tmp_path / "facts")
+    tables_dir = os.path.join(data_root, "sf0.001")
+    first = run_deal_facts(spark, tables_dir, root)
+    second = run_deal_facts(spark, tables_dir, root)
+    assert first and second and first != second
+    assert completed_children(spark, root, "v=") == sorted([first, second])
+    current = read_deal_facts(spark, root)
+    assert current.inputFiles()[0].startswith("file:" + second) or second in current.inputFiles()[0]
+    assert current.count() == spark.read.parquet(first).count()
+
+
+def test_stream_reader_ignores_unfinished_attempts(spark, tmp_path):
+    """A batch folder holding only an attempt without a completion marker adds no rows."""
+    from dealflow.streaming.deal_facts_stream import read_stream_table
+
+    table = tmp_path / "table"
+    (table / "batch_id=0" / "attempt=unfinished").mkdir(parents=True)
+    assert read_stream_table(spark, str(table)).count() == 0
