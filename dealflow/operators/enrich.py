@@ -22,8 +22,8 @@ def with_stage_context(deals: DataFrame, stages: DataFrame, callback: DataFrame,
     """Stage label and probability, pipeline, call-back flag, owner, coach, bucket.
 
     ``stages`` is ``stage_dimension``, ``callback`` is ``callback_pipeline`` and
-    ``owners`` is ``read_owners``; all three are fixed-size dimensions and are
-    broadcast after a row-count check.
+    ``owners`` is ``read_owners``; stages and owners are broadcast after a
+    row-count check, the one-row call-back pipeline directly.
     """
     st = broadcast_if_small(stages.select(
         F.col("stage_id").alias("dealstage"),
@@ -32,7 +32,8 @@ def with_stage_context(deals: DataFrame, stages: DataFrame, callback: DataFrame,
         F.col("stage_label").alias("dealstage_label"),
         F.col("probability").alias("stage_probability"),
     ), rules.broadcast_max_rows)
-    cb = broadcast_if_small(callback, rules.broadcast_max_rows)
+    # callback_pipeline is an aggregate without grouping: one row at most.
+    cb = F.broadcast(callback)
     ow = broadcast_if_small(owners.select(
         F.col("owner_id").alias("hubspot_owner_id"), F.col("owner_name").alias("coach_naam")),
         rules.broadcast_max_rows)
