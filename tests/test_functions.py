@@ -76,3 +76,42 @@ def test_text_helpers(spark):
     assert one_col(spark, vals, strip) == ["Ja", None, "None", "nan", "x"]
     assert one_col(spark, vals, norm) == ["ja", "", "none", "nan", "x"]
     assert one_col(spark, vals, is_blank) == [False, True, True, True, False]
+
+
+def test_broadcast_hint_only_below_the_row_limit(spark):
+    from dealflow.session import broadcast_if_small
+
+    df = spark.range(5)
+    assert broadcast_if_small(df, 3) is df
+    hinted = broadcast_if_small(df, 5)
+    assert hinted is not df
+    assert "broadcast" in hinted._jdf.queryExecution().logical().toString().lower()
+
+
+def test_repeated_map_keys_keep_the_first_value(spark, tmp_path):
+    """Made-up maps, some repeating a key, landed through Parquet as the CRM
+    export lands them; lookups and entry lists agree with a brute-force
+    first-value rule."""
+    import pyarrow as pa
+    import pyarrow.parquet as pq
+
+    from dealflow.sources.crm import first_entries, prop
+
+    rows = [
+        ("a", [("k", "1"), ("j", "2"), ("k", "3")]),
+        ("b", [("k", None), ("k", "4")]),
+        ("c", [("x", "5")]),
+        ("d", []),
+    ]
+    table = pa.table({"id": [r[0] for r in rows],
+                      "properties": pa.array([r[1] for r in rows], pa.map_(pa.string(), pa.string()))})
+    pq.write_table(table, str(tmp_path / "maps.parquet"))
+    df = spark.read.parquet(str(tmp_path / "maps.parquet"))
+    got = {r["id"]: (r["k"], [(e["key"], e["value"]) for e in r["firsts"]])
+           for r in df.select("id", prop("k").alias("k"), first_entries(F.col("properties")).alias("firsts")).collect()}
+    for rid, entries in rows:
+        firsts = []
+        for k, v in entries:
+            if k not in [x for x, _ in firsts]:
+                firsts.append((k, v))
+        assert got[rid] == (dict(firsts).get("k"), firsts), rid
