@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from dealflow.config import DEFAULT_RULES, LOST_PHASE, OTHER_PHASE, UNKNOWN, Rules
@@ -48,3 +48,38 @@ def with_phase(facts: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
             .withColumn("phase", phase)
             .withColumn("phase_order", F.try_element_at(order_map, F.col("phase")).cast("int"))
             .withColumn("days_in_phase", floor_days(F.lit(rules.as_of), start)))
+
+
+def phase_moves(entered: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """Moves between funnel phases, one row per move, from stage entry times.
+
+    ``entered`` holds one row per deal and stage entry: ``deal_id``, ``stage``
+    and its parsed entry time ``entered_at``. Stages outside the funnel and
+    missing times are dropped. Within a deal, entries are taken in time order
+    (ties by phase order, then stage id); a move is an entry whose phase differs
+    from the previous entry's phase. A deal has at most one entry per stage, so
+    each window partition is small whatever the key distribution.
+    """
+    names, orders = phase_of_stage(rules)
+    steps = (entered
+             .withColumn("to_phase", F.try_element_at(names, F.col("stage")))
+             .withColumn("to_order", F.try_element_at(orders, F.col("stage")).cast("int"))
+             .filter(F.col("to_phase").isNotNull() & F.col("entered_at").isNotNull()))
+    w = Window.partitionBy("deal_id").orderBy("entered_at", "to_order", "stage")
+    return (steps.withColumn("from_phase", F.lag("to_phase").over(w))
+            .withColumn("from_order", F.lag("to_order").over(w))
+            .filter(F.col("from_phase").isNotNull() & (F.col("from_phase") != F.col("to_phase")))
+            .select("deal_id", "from_phase", "from_order", "to_phase", "to_order", "entered_at"))
+
+
+def phase_flow(moves: DataFrame) -> DataFrame:
+    """Moves per calendar month (of the entry into the new phase) and phase pair.
+
+    ``forward`` tells whether the move goes further down the funnel.
+    """
+    return (moves.withColumn("month", F.trunc(F.to_date("entered_at"), "month"))
+            .groupBy("month", "from_order", "from_phase", "to_order", "to_phase")
+            .agg(F.count(F.lit(1)).alias("moves"))
+            .withColumn("forward", F.col("to_order") > F.col("from_order"))
+            .orderBy("month", "from_order", "to_order")
+            .select("month", "from_phase", "to_phase", "forward", "moves"))

@@ -26,10 +26,11 @@ from dealflow.config import BENCHMARK_COACH, DEFAULT_RULES, OTHER_PHASE, Rules
 from dealflow.functions.rounding import round_binary, round_half_even
 from dealflow.functions.labels import count_with_pct, format_report, revenue_label
 from dealflow.operators.billing import DROPOUT_B, FULL_B, with_policy_b
-from dealflow.operators.phases import with_phase
+from dealflow.operators.phases import phase_flow, phase_moves, with_phase
 from dealflow.operators.ranking import number_within
 from dealflow.plans.etl import deal_facts_from
 from dealflow.session import use_utc
+from dealflow.sources.crm import stage_entry_times
 from dealflow.sources.tables import Tables
 
 ORGANISATION = "Organisatie"
@@ -258,6 +259,12 @@ def deal_phase_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _view(spark, tables_dir).select("deal_id", "coach", "is_active", "phase", "phase_order", "days_in_phase")
 
 
+def phase_flow_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Moves between funnel phases per month, from the deals' stage entry times."""
+    use_utc(spark)
+    return phase_flow(phase_moves(stage_entry_times(Tables(spark, tables_dir).deals)))
+
+
 def policy_b_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _view(spark, tables_dir).select("deal_id", "coach", "billable_date", "billing_type", "days_to_revenue",
                                            "is_won", "is_lost")

@@ -103,6 +103,19 @@ def deal_times(deals: DataFrame) -> DataFrame:
             .withColumn("ts", parse_crm_timestamp(F.col("raw"))))
 
 
+def stage_entry_times(deals: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """Each extracted deal's stage entry times: ``deal_id``, ``stage``, ``entered_at``.
+
+    Only the entry-time properties leave the map, before the dedupe shuffle.
+    """
+    entered = F.filter(first_entries(F.col("properties")), lambda e: e["key"].startswith(ENTERED_PREFIX))
+    rows = read_deals(deals, rules, keep=[entered.alias("entered")])
+    key = F.col("e.key")
+    return (rows.select("deal_id", F.explode("entered").alias("e"))
+            .select("deal_id", key.substr(F.lit(len(ENTERED_PREFIX) + 1), F.length(key)).alias("stage"),
+                    parse_crm_timestamp(F.col("e.value")).alias("entered_at")))
+
+
 def contact_dimension(contacts: DataFrame) -> DataFrame:
     """Last landed copy of each contact with the three properties deals use."""
     rows = contacts.select(
