@@ -17,13 +17,14 @@ from dealflow.functions.timestamps import parse_crm_timestamp, seconds_between
 from dealflow.session import broadcast_if_small
 
 
-def with_stage_context(deals: DataFrame, stages: DataFrame, callback: DataFrame,
-                       owners: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
-    """Stage label and probability, pipeline, call-back flag, owner, coach, bucket.
+def stage_context_sides(stages: DataFrame, callback: DataFrame, owners: DataFrame,
+                        rules: Rules = DEFAULT_RULES) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """The stage, call-back and owner sides that ``with_stage_context`` joins.
 
     ``stages`` is ``stage_dimension``, ``callback`` is ``callback_pipeline`` and
     ``owners`` is ``read_owners``; stages and owners are broadcast after a
-    row-count check, the one-row call-back pipeline directly.
+    row-count check, the one-row call-back pipeline directly. A caller that
+    enriches many batches against the same dimensions checks them once.
     """
     st = broadcast_if_small(stages.select(
         F.col("stage_id").alias("dealstage"),
@@ -37,7 +38,19 @@ def with_stage_context(deals: DataFrame, stages: DataFrame, callback: DataFrame,
     ow = broadcast_if_small(owners.select(
         F.col("owner_id").alias("hubspot_owner_id"), F.col("owner_name").alias("coach_naam")),
         rules.broadcast_max_rows)
+    return st, cb, ow
+
+
+def with_stage_context(deals: DataFrame, stages: DataFrame, callback: DataFrame,
+                       owners: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """Stage label and probability, pipeline, call-back flag, owner, coach, bucket."""
+    return join_stage_context(deals, stage_context_sides(stages, callback, owners, rules), rules)
+
 
+def join_stage_context(deals: DataFrame, sides: tuple[DataFrame, DataFrame, DataFrame],
+                       rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """``with_stage_context`` over sides already built by ``stage_context_sides``."""
+    st, cb, ow = sides
     own_pipeline = F.col("pipeline")
     d = (deals.join(st, "dealstage", "left")
          .withColumn("pipeline_id", F.when(own_pipeline.isNotNull() & (own_pipeline != ""), own_pipeline)

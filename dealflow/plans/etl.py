@@ -20,7 +20,8 @@ from dealflow.config import DEFAULT_RULES, Rules
 from dealflow.functions.text import is_blank
 from dealflow.functions.timestamps import parse_crm_timestamp
 from dealflow.operators.billing import with_days_to_billable, with_policy_a
-from dealflow.operators.enrich import with_first_guidance_set, with_stage_context, with_time_in_stage
+from dealflow.operators.enrich import (join_stage_context, stage_context_sides, with_first_guidance_set,
+                                      with_time_in_stage)
 from dealflow.sources.crm import (
     callback_pipeline, contact_dimension, deal_property_columns, read_deals, read_owners,
     stage_dimension,
@@ -63,11 +64,24 @@ def join_contacts(deals: DataFrame, contacts: DataFrame) -> DataFrame:
     return left.join(right, cond, "left").drop("_contact_key", "_contact_usable", "_contact_id")
 
 
+def dimension_sides(pipelines: DataFrame, owners: DataFrame,
+                    rules: Rules = DEFAULT_RULES) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """The size-checked stage, call-back and owner sides of the enrichment."""
+    return stage_context_sides(stage_dimension(pipelines), callback_pipeline(pipelines, rules),
+                               read_owners(owners), rules)
+
+
 def enrich_deals(deals: DataFrame, pipelines: DataFrame, owners: DataFrame, contacts: DataFrame,
-                 history: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
-    """All derivations of the extract job over already extracted deals."""
-    d = with_stage_context(deals, stage_dimension(pipelines), callback_pipeline(pipelines, rules),
-                           read_owners(owners), rules)
+                 history: DataFrame, rules: Rules = DEFAULT_RULES,
+                 sides: tuple[DataFrame, DataFrame, DataFrame] | None = None) -> DataFrame:
+    """All derivations of the extract job over already extracted deals.
+
+    ``sides`` (from ``dimension_sides``) lets a caller that enriches many
+    batches size-check the dimensions once.
+    """
+    if sides is None:
+        sides = dimension_sides(pipelines, owners, rules)
+    d = join_stage_context(deals, sides, rules)
     d = with_time_in_stage(d, rules)
     d = with_policy_a(d, rules)
     d = with_first_guidance_set(d, history)
