@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 from collections import Counter
 from datetime import date, datetime
 
@@ -56,3 +57,12 @@ def test_moves_skip_repeats_of_one_phase(spark):
           phase_moves(entered).filter("deal_id = 'd1'").orderBy("entered_at").collect()]
     assert d1 == [("Warme aanvraag", "Intake gepland"), ("Intake gepland", "In begeleiding"),
                   ("In begeleiding", "Geen interesse / Verloren")]
+
+
+def test_flow_plan_shuffles_deals_once(spark, data_root):
+    """The ordering window reuses the de-duplication's partitioning on deal_id."""
+    from dealflow.plans.coaches import phase_flow_job
+
+    df = phase_flow_job(spark, os.path.join(data_root, "sf0.001"))
+    plan = df._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("hashpartitioning(deal_id") == 1
