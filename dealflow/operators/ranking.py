@@ -5,8 +5,10 @@ which Spark plans as a group limit: every task keeps at most k rows per group
 before the shuffle, so even a group holding a third of all rows costs k rows
 of shuffle. ``number_within`` numbers *all* rows of each group in order without
 sending a whole group to one task: rows are range-partitioned on the sort key
-(a hot group spans many partitions), numbered inside each partition, and
-shifted by the row counts of the earlier partitions of the same group.
+(a hot group spans many partitions), numbered inside each partition, stored with
+their partition's number, and shifted by the row counts of the earlier partitions of
+the same group. The counts are taken from the stored rows: partitioning anew would
+sample other range bounds.
 """
 
 from __future__ import annotations
@@ -16,7 +18,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from dealflow.session import broadcast_if_small
+from dealflow.session import broadcast_if_small, materialize
 
 
 def top_k(df: DataFrame, order: Sequence[Column], k: int, name: str = "rank",
@@ -38,8 +40,8 @@ def number_within(df: DataFrame, group: Sequence[str], order: Sequence[Column],
     ranged = (df.repartitionByRange(parts, *g, *order)
               .withColumn("_part", F.spark_partition_id()))
     local_w = Window.partitionBy("_part", *group).orderBy(*order)
-    local = ranged.withColumn("_local", F.row_number().over(local_w))
-    counts = ranged.groupBy("_part", *group).agg(F.count(F.lit(1)).alias("_n"))
+    local = materialize(ranged.withColumn("_local", F.row_number().over(local_w)))
+    counts = local.groupBy("_part", *group).agg(F.count(F.lit(1)).alias("_n"))
     before = Window.partitionBy(*group).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.withColumn("_offset", F.coalesce(F.sum("_n").over(before), F.lit(0))).drop("_n")
     offsets = broadcast_if_small(offsets, max_partition_stats_rows)

@@ -80,7 +80,7 @@ def coach_revenue_mix(revenue: DataFrame, benchmark: DataFrame, rules: Rules = D
                              F.col("mean_amount").alias("amount"))
     both = coaches.unionByName(bench)
     total = F.sum("n").over(Window.partitionBy("coach", "is_benchmark"))
-    return both.withColumn("pct", round_half_even(F.col("n") / total * 100.0, 1))
+    return both.withColumn("pct", round_half_even(F.col("n") * 100.0 / total, 1))
 
 
 def _tenths(c: Column) -> Column:
@@ -93,7 +93,7 @@ def coach_time_to_revenue(period_rows: DataFrame) -> DataFrame:
     rows = period_rows.filter(F.col("billing_type").isin(FULL_B, DROPOUT_B)
                               & F.col("days_to_revenue").isNotNull())
     per_coach = rows.groupBy("coach", "billing_type").agg(
-        round_half_even(F.avg("days_to_revenue"), 1).alias("mean_days"))
+        (F.rint(F.avg(_tenths(F.col("days_to_revenue")))) / 10.0).alias("mean_days"))
     bench = per_coach.groupBy("billing_type").agg(
         (F.rint(F.avg(_tenths(F.col("mean_days")))) / 10.0).alias("mean_days"))
     return (per_coach.select("coach", F.lit(False).alias("is_benchmark"), "billing_type", "mean_days")
@@ -205,7 +205,8 @@ def phase_profile(workload: DataFrame, count: DataFrame, rules: Rules = DEFAULT_
     stats = stats.select("scope", "phase", "n",
                          round_half_even(_tenths(F.col("n")) * 100.0 / scope_total, 1).alias("pct"),
                          round_half_even(F.col("_days"), 1).alias("mean_days"))
-    scopes = stats.select("scope").distinct()
+    organisation = workload.sparkSession.range(1).select(F.lit(ORGANISATION).alias("scope"))
+    scopes = stats.select("scope").unionByName(organisation).distinct()
     return (_phase_grid(scopes, rules).join(stats, ["scope", "phase"], "left")
             .select("scope", "phase_order", "phase", "n", "pct", "mean_days"))
 

@@ -38,9 +38,6 @@ FACT_COLUMNS = (
     "days_to_declarable",
 )
 
-# Number of buckets rows without a contact id are spread over in the contact join.
-_NO_CONTACT_SPREAD = 64
-
 
 def extracted_deals(deals: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """First landed copy of each deal in the window, properties as columns."""
@@ -50,12 +47,12 @@ def extracted_deals(deals: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame
 def join_contacts(deals: DataFrame, contacts: DataFrame) -> DataFrame:
     """Attach the contact's zip, referrer and gender by exact contact id.
 
-    Blank contact ids can be a large share of deals; they get a distinct
-    non-matching join key per bucket, so they do not pile up in one task.
+    Blank contact ids can be a large share of deals; each gets a
+    join key of its own that matches no contact, so they spread over all tasks.
     """
     cid = F.col("record_id_contactpersoon")
     usable = ~is_blank(cid)
-    spread = F.concat(F.lit("\u0000"), (F.abs(F.xxhash64("deal_id")) % _NO_CONTACT_SPREAD).cast("string"))
+    spread = F.concat(F.lit("\u0000"), "deal_id")
     left = deals.withColumn("_contact_key", F.when(usable, cid).otherwise(spread)) \
                 .withColumn("_contact_usable", usable)
     right = contact_dimension(contacts).select(

@@ -151,11 +151,12 @@ def property_history(history: DataFrame, prop_name: str = "hoeveelheid_begeleidi
 
 
 def with_pipeline_position(pipelines: DataFrame) -> DataFrame:
-    """Tag pipelines with their table position, captured at the scan.
-
-    The id is increasing in file order, which is what "last pipeline wins"
-    rules refer to.
+    """Tag pipelines with their table position, which "last pipeline wins" rules
+    refer to. Landed tables bring it along (file name and row number); rows from
+    elsewhere are numbered in the order in which they come.
     """
+    if "pipeline_pos" in pipelines.columns:
+        return pipelines
     return pipelines.withColumn("pipeline_pos", F.monotonically_increasing_id())
 
 

@@ -11,6 +11,7 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 _S = T.StringType()
@@ -89,6 +90,8 @@ def table_path(base_dir: str, name: str) -> str:
 def read_table(spark: SparkSession, base_dir: str, name: str, fmt: str = "parquet") -> DataFrame:
     """Read one landed table with its declared schema.
 
+    A table without one of its declared columns is malformed and stops the job.
+    Pipelines also get ``pipeline_pos``, their place by file name and row number.
     ``fmt`` is ``parquet`` (the landing format) or ``json`` (JSON Lines pages,
     read in FAILFAST mode so a malformed page stops the job).
     """
@@ -96,7 +99,14 @@ def read_table(spark: SparkSession, base_dir: str, name: str, fmt: str = "parque
     if fmt == "json":
         path = os.path.join(base_dir, name)
         return spark.read.schema(schema).option("mode", "FAILFAST").json(path)
-    return spark.read.schema(schema).parquet(table_path(base_dir, name))
+    path = table_path(base_dir, name)
+    missing = set(schema.names) - set(spark.read.option("mergeSchema", "false").parquet(path).columns)
+    if missing:
+        raise ValueError(f"{path} lacks the columns {sorted(missing)}")
+    table = spark.read.schema(schema).parquet(path)
+    if name == "pipelines":
+        table = table.select("*", F.struct("_metadata.file_name", "_metadata.row_index").alias("pipeline_pos"))
+    return table
 
 
 class Tables:

@@ -137,3 +137,30 @@ def test_chart_labels_follow_python_formatting(spark, data_root):
         assert r["label"] == f"{one(r['n'])} | {one(r['pct'])}%\n€{euros}"
     for r in lead_times.top_insurer_share_labels_job(spark, tables_dir).collect():
         assert r["label"] == f"{r['n']} ({r['pct']}%)"
+
+
+def test_number_within_has_no_gaps_over_many_partitions(spark):
+    rows = spark.range(150_000).select(
+        F.when(F.col("id") % 3 == 0, "hot").otherwise(F.concat(F.lit("g"), F.col("id") % 50)).alias("grp"),
+        (F.xxhash64("id") % 1000).alias("v"), "id", F.repeat(F.col("id").cast("string"), 3).alias("other"))
+    got = number_within(rows, ["grp"], [F.col("v").desc(), F.col("id").asc()])
+    bad = got.groupBy("grp").agg(F.count_distinct("position").alias("d"), F.min("position").alias("low"),
+                                 F.max("position").alias("high"), F.count(F.lit(1)).alias("n")).filter("d <> n or low <> 1 or high <> n")
+    assert bad.count() == 0
+
+
+def test_means_and_shares_keep_exact_ties(spark):
+    days = [41.3] * 11 + [41.4] * 11  # 909.7 days over 22 cases
+    rows = spark.createDataFrame([("X", "Volledig", d) for d in days], "coach string, billing_type string, days_to_revenue double")
+    assert {r.mean_days for r in coaches.coach_time_to_revenue(rows).collect()} == {41.4}
+    revenue = spark.createDataFrame([("X", "Volledig", 23, 1, 23), ("X", "Dropout", 57, 1, 57)],
+                                    "coach string, billing_type string, n long, tariff int, amount long")
+    mix = coaches.coach_revenue_mix(revenue, coaches.revenue_benchmark(revenue)).collect()
+    assert {r.pct for r in mix if r.billing_type == "Volledig"} == {28.8}
+
+
+def test_profile_without_workload_still_lists_the_organisation(spark):
+    none = spark.createDataFrame([], "coach string, phase string, days_in_phase long")
+    count = spark.createDataFrame([(1,)], "coach_count long")
+    profile = coaches.phase_profile(none, count).collect()
+    assert [(r.scope, r.n) for r in profile] == [(coaches.ORGANISATION, None)] * 11
