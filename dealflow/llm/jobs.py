@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dealflow.llm import line_dedup, mixing, packing, simhash, toxicity
+from dealflow.llm import html_text, line_dedup, mixing, packing, quality_rules, simhash, topk_search, toxicity
 from dealflow.llm.common import read_table
 
 
@@ -44,3 +44,23 @@ def mixing_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every use of a document in the mix that repeats small sources up to twice as often."""
     docs = read_table(spark, tables_dir, "documents").select("doc_id", "source", "text")
     return mixing.mix(docs).select("doc_id", "source", "tokens", "weight", "block", "place")
+
+
+def quality_rules_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each document's entry in the ledger of quality rules, and the newest policy's verdict."""
+    entries = quality_rules.ledger(read_table(spark, tables_dir, "documents").select("doc_id", "text"))
+    return entries.select(
+        "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
+        quality_rules.fails(quality_rules.BASE).alias("base_failed"), (~quality_rules.fails("v2")).alias("kept"), "failed_rules")
+
+
+def vector_search_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The five closest others, by inner product, of every fiftieth embedding."""
+    vectors = topk_search.whole_vectors(read_table(spark, tables_dir, "embeddings"), "vec_id", "embedding")
+    return topk_search.top_k(vectors, vectors.filter("vec_id % 50 = 0"), 5)
+
+
+def page_text_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The main text of every web page."""
+    pages = html_text.extract(read_table(spark, tables_dir, "pages").select("page_id", "url", "html"))
+    return pages.select("page_id", "url", "text", F.length("text").cast("bigint").alias("n_chars"))
