@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dealflow.llm import html_text, line_dedup, mixing, packing, quality_rules, simhash, topk_search, toxicity
+from dealflow.llm import html_text, line_dedup, mixing, packing, quality_rules, simhash, substring_dedup, topk_search, toxicity
 from dealflow.llm.common import read_table
 
 
@@ -64,3 +64,9 @@ def page_text_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The main text of every web page."""
     pages = html_text.extract(read_table(spark, tables_dir, "pages").select("page_id", "url", "html"))
     return pages.select("page_id", "url", "text", F.length("text").cast("bigint").alias("n_chars"))
+
+
+def repeated_strings_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What is left of each document without the strings that the corpus repeats."""
+    docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")
+    return substring_dedup.remove_repeated_strings(docs).drop("kept")

@@ -15,13 +15,15 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from dealflow.llm.common import WORD_SPACE
-from dealflow.session import materialize
+from dealflow.session import broadcast_if_small, materialize
 
 #: A document is used at most so many times for each time that the largest source's are.
 REPETITION_LIMIT = 2.0
 #: Exponents tried in one pass over the sources: five bisection steps at once.
 TRIED = 31
 PASSES = 4
+#: Up to so many sources are sent to every task (a few MB); beyond, rows are shuffled by source.
+MOST_SENT_SOURCES = 50_000
 #: Ranges into which a source's permutation is cut to find where its budget ends.
 RANGES = 1 << 14
 
@@ -91,7 +93,7 @@ def mix(docs: DataFrame, entropy: float | None = None, repetition_limit: float =
         "uses", F.col("weight") * F.lit(tokens) / F.col("source_tokens") + 1e-9).select(
         F.col("source").alias("of"), "weight", "source_tokens", F.floor("uses").alias("blocks"),
         F.floor((F.col("uses") - F.floor("uses")) * F.col("source_tokens")).alias("rest"))
-    plan = materialize(plan)
+    plan = broadcast_if_small(materialize(plan), MOST_SENT_SOURCES)
 
     # Where the last block of each source ends: first the range of places, then the place.
     same = F.col("source").eqNullSafe(F.col("of"))
@@ -108,6 +110,7 @@ def mix(docs: DataFrame, entropy: float | None = None, repetition_limit: float =
             .filter("upto > room").groupBy("of").agg(F.min("place").alias("end")))
     ends = ends.withColumnRenamed("of", "end_of")
     plan = plan.join(ends, F.col("of").eqNullSafe(F.col("end_of")), "left").select("of", "weight", "blocks", "end")
+    plan = broadcast_if_small(materialize(plan), MOST_SENT_SOURCES)
 
     used = docs.join(plan, same, "left")
     whole_blocks = F.coalesce("blocks", F.lit(1))
