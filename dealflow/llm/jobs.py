@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dealflow.llm import html_text, line_dedup, mixing, packing, quality_rules, simhash, substring_dedup, topk_search, toxicity
+from dealflow.llm import html_text, line_dedup, mixing, packing, personal_data, quality_rules, simhash, substring_dedup, topk_search, toxicity
 from dealflow.llm.common import read_table
 
 
@@ -70,3 +70,15 @@ def repeated_strings_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """What is left of each document without the strings that the corpus repeats."""
     docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")
     return substring_dedup.remove_repeated_strings(docs).drop("kept")
+
+
+def personal_data_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Where each document holds personal data, with a digest of the strict formats."""
+    found = personal_data.find(read_table(spark, tables_dir, "documents").select("doc_id", "text"))
+    strict = F.filter("spans", lambda s: s["strict"])
+
+    def count(kind: str) -> Column:
+        return F.size(F.filter(strict, lambda s: s["kind"] == kind)).cast("bigint").alias(f"n_{kind}")
+
+    return found.select("doc_id", *map(count, personal_data.STRICT), F.sha2(personal_data.listed(strict), 256).alias("base_sha256"),
+                        personal_data.listed(F.col("spans")).alias("spans"))
