@@ -21,6 +21,7 @@ from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import zstandard
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -87,6 +88,16 @@ def stretches(text: bytes, length: int) -> Iterator[tuple[np.ndarray, ...]]:
         yield (start + at, count, low[start], hashes.of(start, start + count + length - 1) ^ count.astype(np.uint64), again.astype(np.int64))
 
 
+def _compressed(texts: DataFrame) -> DataFrame:
+    """``texts`` with their last column compressed, for a shuffle a third smaller."""
+    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        pack = zstandard.ZstdCompressor(level=1).compress
+        for batch in batches:
+            yield pa.record_batch([*batch.columns[:-1], pa.array(map(pack, batch.columns[-1].to_pylist()), pa.binary())], names=batch.schema.names)
+
+    return texts.mapInArrow(run, texts.schema)
+
+
 def _repeated(texts: DataFrame, length: int) -> DataFrame:
     """(text_hash, runs array<(start, end)>): the bytes to remove from each text."""
     def sample(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -111,16 +122,19 @@ def _repeated(texts: DataFrame, length: int) -> DataFrame:
         F.collect_list(F.struct("start", "n", (F.col("copies") == 1).alias("alone"))).alias("parts"))
 
     def windows(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        unpack = zstandard.ZstdDecompressor().decompress
         for batch in batches:
             for key, text, parts in zip(*(batch.column(c).to_pylist() for c in range(3)), strict=True):
-                data = np.frombuffer(text, np.uint8)
+                data = np.frombuffer(unpack(text), np.uint8)
                 for part in parts:
                     hashes = Hashes(data[part["start"]:part["start"] + part["n"] + length - 1]).all(length)
-                    yield pa.record_batch([pa.array(np.full(len(hashes), key)), pa.array(part["start"] + np.arange(len(hashes))),
+                    # Only windows that stand alone are asked about; the others just count.
+                    yield pa.record_batch([pa.array(np.full(len(hashes), key * part["alone"])),
+                                           pa.array((part["start"] + np.arange(len(hashes))) * part["alone"]),
                                            pa.array(hashes.view(np.int64)), pa.array(np.full(len(hashes), part["alone"]))],
                                           names=["text_hash", "start", "window", "alone"])
 
-    single = (texts.join(open_ends.hint("shuffle_hash"), "text_hash").select("text_hash", "text", "parts")
+    single = (_compressed(texts).join(open_ends.hint("shuffle_hash"), "text_hash").select("text_hash", "text", "parts")
               .mapInArrow(windows, "text_hash bigint, start bigint, window bigint, alone boolean"))
     single = single.withColumn("copies", F.count(F.lit(1)).over(Window.partitionBy("window"))).filter("copies > 1 and alone")
     runs = found.filter("copies > 1").select("text_hash", "start", (F.col("start") + F.col("n") + length - 1).alias("end")).unionByName(
@@ -147,22 +161,24 @@ def remove_repeated_strings(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     them lose them, the first included.
     """
     id_kind = docs.schema["doc_id"].dataType.simpleString()
-    texts = docs.select("doc_id", F.coalesce("text", F.lit("")).cast("binary").alias("text")).withColumn("text_hash", F.xxhash64("text"))
+    text = F.coalesce("text", F.lit("")).cast("binary")
+    texts = docs.select("doc_id", F.xxhash64(text).alias("text_hash"), text.alias("text"))
     runs = _repeated(texts.select("text_hash", "text").filter(F.octet_length("text") >= length), length)
 
     def cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        unpack = zstandard.ZstdDecompressor().decompress
         for batch in batches:
-            kept, spans = [], []
-            for text, found in zip(batch.column(1).to_pylist(), batch.column(2).to_pylist(), strict=True):
+            kept, spans, before = [], [], np.zeros(batch.num_rows, np.int64)
+            for i, (text, found) in enumerate(zip(map(unpack, batch.column(1).to_pylist()), batch.column(2).to_pylist(), strict=True)):
+                before[i] = len(text)
                 gone = merged(found)
                 edges = [0, *(x for run in gone for x in run), len(text)]
                 kept.append(b"".join(text[a:b] for a, b in zip(edges[::2], edges[1::2], strict=True)))
                 spans.append(len(gone))
             sizes = np.array([len(t) for t in kept], np.int64)
-            before = np.array([len(t) for t in batch.column(1).to_pylist()], np.int64)
             yield pa.record_batch([batch.column(0), pa.array(kept, pa.binary()), pa.array(before), pa.array(before - sizes), pa.array(spans, pa.int64()),
                                    pa.array([hashlib.sha256(t).hexdigest() for t in kept])],
                                   names=["doc_id", "kept", "n_bytes", "n_removed", "n_spans", "kept_sha256"])
 
-    return (texts.join(runs.hint("shuffle_hash"), "text_hash", "left").select("doc_id", "text", "runs")
+    return (_compressed(texts).join(runs.hint("shuffle_hash"), "text_hash", "left").select("doc_id", "text", "runs")
             .mapInArrow(cut, f"doc_id {id_kind}, kept binary, n_bytes bigint, n_removed bigint, n_spans bigint, kept_sha256 string"))
