@@ -32,10 +32,13 @@ WINDOW_TOKENS = 64 * SEQUENCE_TOKENS
 GROUP_TOKENS = 4_000_000
 #: Words whose ids a worker remembers before it starts anew.
 REMEMBERED_WORDS = 1_500_000
+#: New words that are tokenized in one call.
+WORDS_AT_ONCE = 100
 END_ID = 0
 
 _known: dict[str, dict[str, bytes]] = {}
 _tokenizers: dict[str, object] = {}
+_spaced: dict[object, np.ndarray] = {}
 
 
 def encode(texts: list[str | None], path: str) -> list[bytes]:
@@ -69,11 +72,29 @@ def encode(texts: list[str | None], path: str) -> list[bytes]:
         else:
             split.append([parts[0], *map(" ".__add__, parts[1:])])
     new = list(set().union(*split).difference(known)) if split else []
-    for part, coded in zip(new, tokenizer.encode_batch(new, add_special_tokens=False), strict=True):
+    words = [p for p in new if p[:1] == " " and p.count(" ") == 1 and len(p) > 1 and not p[1].isspace() and not p[-1].isspace()]
+    _encode_words(words, tokenizer, kind, known)
+    rest = [p for p in new if p not in known]
+    for part, coded in zip(rest, tokenizer.encode_batch(rest, add_special_tokens=False), strict=True):
         known[part] = np.array(coded.ids, kind).tobytes()
     return [b"".join(map(known.__getitem__, parts)) for parts in split]
 
 
+def _encode_words(words: list[str], tokenizer: object, kind: str, known: dict[str, bytes]) -> None:
+    """Learn words that begin with their only space, many in one call: each begins where
+    a token begins with a space. Runs in which that does not hold are left out."""
+    if tokenizer not in _spaced:
+        _spaced[tokenizer] = np.zeros(tokenizer.get_vocab_size(), bool)
+        _spaced[tokenizer][[i for token, i in tokenizer.get_vocab().items() if token.startswith("\u0120")]] = True
+    runs = [words[i:i + WORDS_AT_ONCE] for i in range(0, len(words), WORDS_AT_ONCE)]
+    for run, coded in zip(runs, tokenizer.encode_batch_fast(list(map("".join, runs)), add_special_tokens=False), strict=True):
+        ids = np.array(coded.ids, kind)
+        start = (np.flatnonzero(_spaced[tokenizer][ids]) * ids.itemsize).tolist()
+        if len(start) == len(run):
+            data = ids.tobytes()
+            known.update(zip(run, (data[a:b] for a, b in zip(start, [*start[1:], len(data)], strict=True)), strict=True))
+
+
 def id_type(path: str) -> str:
     return "<u2" if _tokenizers[path].get_vocab_size() <= 1 << 16 else "<u4"
 
