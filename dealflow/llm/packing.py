@@ -12,15 +12,20 @@ powers of two, so that nothing is padded.
 
 from __future__ import annotations
 
+import json
+import re
 import zlib
 from collections import deque
 from collections.abc import Iterable, Iterator
+from functools import cache
 
 import numpy as np
 import pyarrow as pa
+import tiktoken
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema, to_arrow_type
+from tokenizers import Tokenizer
 
 from dealflow.llm.common import stored, tokenizer_file
 from dealflow.session import materialize
@@ -30,73 +35,46 @@ SEQUENCE_TOKENS = 1024
 WINDOW_TOKENS = 64 * SEQUENCE_TOKENS
 #: Tokens that one task packs at a time.
 GROUP_TOKENS = 4_000_000
-#: Words whose ids a worker remembers before it starts anew.
-REMEMBERED_WORDS = 1_500_000
-#: New words that are tokenized in one call.
-WORDS_AT_ONCE = 100
 END_ID = 0
 
-_known: dict[str, dict[str, bytes]] = {}
-_tokenizers: dict[str, object] = {}
-_spaced: dict[object, np.ndarray] = {}
+#: How byte-level vocabularies split a text before they merge bytes.
+BYTE_LEVEL_SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
+#: White space that the fast encoder's pattern cannot match within its stack.
+LONG_SPACE = re.compile(r"\s{1000}")
+
+
+@cache
+def _encoders(path: str) -> tuple[Tokenizer, tiktoken.Encoding | None]:
+    """The tokenizer of a file and, for a plain byte-level vocabulary whose ids are in
+    the order of its merges, an encoder that gives the same ids in half the time."""
+    tokenizer = Tokenizer.from_file(path)
+    tokenizer.encode_special_tokens = True
+    spec = json.loads(tokenizer.to_str())
+    model, split = spec["model"], spec["pre_tokenizer"] or {}
+    if (model["type"] != "BPE" or spec["normalizer"] or split.get("type") != "ByteLevel"
+            or split["add_prefix_space"] or not split.get("use_regex", True)):
+        return tokenizer, None
+    merged = ["".join(m.split(" ") if isinstance(m, str) else m) for m in model["merges"]]
+    if any(model["vocab"][token] != 256 + i for i, token in enumerate(merged)):
+        return tokenizer, None
+    # Visible Latin-1 characters stand for their own bytes, those from U+0100 on for the other bytes in turn.
+    visible = [*range(33, 127), *range(161, 173), *range(174, 256)]
+    byte = {chr(b): b for b in visible} | {chr(256 + i): b for i, b in enumerate(sorted(set(range(256)) - set(visible)))}
+    ranks = {bytes(map(byte.__getitem__, token)): model["vocab"][token] for token in [*byte, *merged]}
+    return tokenizer, tiktoken.Encoding("byte-level", pat_str=BYTE_LEVEL_SPLIT, mergeable_ranks=ranks, special_tokens={})
 
 
 def encode(texts: list[str | None], path: str) -> list[bytes]:
-    """Each text's ids as little-endian 16-bit numbers (32-bit if the vocabulary is larger).
-
-    A token never spans the place between a visible character and a space after it,
-    so texts are split there and the ids of each part are remembered.
-    """
-    from tokenizers import Tokenizer
-
-    if path not in _tokenizers:
-        _tokenizers[path] = Tokenizer.from_file(path)
-        _tokenizers[path].encode_special_tokens = True
-    tokenizer = _tokenizers[path]
+    """Each text's ids as little-endian 16-bit numbers (32-bit if the vocabulary is larger)."""
+    tokenizer, fast = _encoders(path)
     kind = id_type(path)
-    known = _known.setdefault(path, {})
-    if len(known) > REMEMBERED_WORDS:
-        known.clear()
-    split = []
-    for text in texts:
-        parts = (text or "").split(" ")
-        # A part that is empty or ends in white space belongs to the white space after it.
-        if "" in parts or any(p[-1].isspace() for p in parts):
-            joined = [parts[0]]
-            for p in parts[1:]:
-                if joined[-1] == "" or joined[-1][-1].isspace():
-                    joined[-1] += " " + p
-                else:
-                    joined.append(" " + p)
-            split.append(joined)
-        else:
-            split.append([parts[0], *map(" ".__add__, parts[1:])])
-    new = list(set().union(*split).difference(known)) if split else []
-    words = [p for p in new if p[:1] == " " and p.count(" ") == 1 and len(p) > 1 and not p[1].isspace() and not p[-1].isspace()]
-    _encode_words(words, tokenizer, kind, known)
-    rest = [p for p in new if p not in known]
-    for part, coded in zip(rest, tokenizer.encode_batch(rest, add_special_tokens=False), strict=True):
-        known[part] = np.array(coded.ids, kind).tobytes()
-    return [b"".join(map(known.__getitem__, parts)) for parts in split]
-
-
-def _encode_words(words: list[str], tokenizer: object, kind: str, known: dict[str, bytes]) -> None:
-    """Learn words that begin with their only space, many in one call: each begins where
-    a token begins with a space. Runs in which that does not hold are left out."""
-    if tokenizer not in _spaced:
-        _spaced[tokenizer] = np.zeros(tokenizer.get_vocab_size(), bool)
-        _spaced[tokenizer][[i for token, i in tokenizer.get_vocab().items() if token.startswith("\u0120")]] = True
-    runs = [words[i:i + WORDS_AT_ONCE] for i in range(0, len(words), WORDS_AT_ONCE)]
-    for run, coded in zip(runs, tokenizer.encode_batch_fast(list(map("".join, runs)), add_special_tokens=False), strict=True):
-        ids = np.array(coded.ids, kind)
-        start = (np.flatnonzero(_spaced[tokenizer][ids]) * ids.itemsize).tolist()
-        if len(start) == len(run):
-            data = ids.tobytes()
-            known.update(zip(run, (data[a:b] for a, b in zip(start, [*start[1:], len(data)], strict=True)), strict=True))
+    return [np.array(tokenizer.encode(text, add_special_tokens=False).ids if fast is None or LONG_SPACE.search(text)
+                     else fast.encode_ordinary(text), kind).tobytes()
+            for text in (text or "" for text in texts)]
 
 
 def id_type(path: str) -> str:
-    return "<u2" if _tokenizers[path].get_vocab_size() <= 1 << 16 else "<u4"
+    return "<u2" if _encoders(path)[0].get_vocab_size() <= 1 << 16 else "<u4"
 
 
 def _tokens(docs: DataFrame, path: str) -> DataFrame:

@@ -9,10 +9,12 @@ from tokenizers import Tokenizer
 from dealflow.llm import packing
 
 
-def test_remembered_parts_give_the_tokenizer_s_ids():
+def test_ids_are_the_tokenizer_s():
     path = packing.tokenizer_file(None)
     plain = Tokenizer.from_file(path)
-    texts = ["", " ", "a", " a  b ", "one two\n three\n\n  four ", "\tx  y", "don't  stop\r\n", "é ü 日本 123 45", "end ", "a \n", None]
+    plain.encode_special_tokens = True  # a special token's name in a text is ordinary text
+    texts = ["", " ", "a", " a  b ", "one two\n three\n\n  four ", "\tx  y", "don't  stop\r\n", "é ü 日本 123 45", "end ", "a \n", None,
+             "<|endoftext|> x", " " * 300_000 + "a", "\n \t" * 100_000, "ab#" * 50_000, "".join(map(chr, range(0x3000)))]
     coded = packing.encode(texts, path)
     for text, ids in zip(texts, coded, strict=True):
         assert list(struct.unpack(f"<{len(ids) // 2}H", ids)) == plain.encode(text or "", add_special_tokens=False).ids
