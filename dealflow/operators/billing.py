@@ -30,18 +30,17 @@ def record_valid(rules: Rules = DEFAULT_RULES) -> Column:
             & (norm("verzekeraar") != F.lit(UNKNOWN.lower())))
 
 
-def policy_a_type(rules: Rules = DEFAULT_RULES) -> Column:
-    """Billing type under policy A, null when not billable.
+def _flag_a(name: str, rules: Rules) -> Column:
+    return norm(name) == F.lit(rules.policy_a_flag_true)
 
-    The decision table: rows are amounts of guidance, columns insurer groups.
-    A group member without its group's flag is never billable.
-    """
+
+def _guidance_type(vgz_ok: Column, dsw_ok: Column, rules: Rules) -> Column:
+    """The decision table of policy A: rows are amounts of guidance, columns insurer
+    groups. A group member without its group's flag is never billable."""
     ins = norm("verzekeraar")
     g = norm("hoeveelheid_begeleiding")
     vgz = ins.isin(*rules.vgz_group_exact)
     dsw = ins.isin(*rules.dsw_group_exact)
-    vgz_ok = norm("vgz_voldoende_begeleiding") == F.lit(rules.policy_a_flag_true)
-    dsw_ok = norm("dsw_1e_sessie_is_geweest") == F.lit(rules.policy_a_flag_true)
     later = (rules.guidance_more_than_half, rules.guidance_full)
     vgz_type = (F.when(~vgz_ok, None)
                 .when(g == rules.guidance_less_than_half, DROPOUT_A)
@@ -51,7 +50,37 @@ def policy_a_type(rules: Rules = DEFAULT_RULES) -> Column:
     other_type = (F.when(g == rules.guidance_intake_only, DROPOUT_A)
                   .when(g.isin(rules.guidance_first_session, rules.guidance_less_than_half, *later), FULL_A))
     decided = F.when(vgz, vgz_type).when(dsw, dsw_type).otherwise(other_type)
-    return F.when(record_valid(rules) & ~is_blank("hoeveelheid_begeleiding"), decided).cast("string")
+    return F.when(~is_blank("hoeveelheid_begeleiding"), decided).cast("string")
+
+
+def policy_a_type(rules: Rules = DEFAULT_RULES) -> Column:
+    """Billing type under policy A, null when not billable."""
+    decided = _guidance_type(_flag_a("vgz_voldoende_begeleiding", rules), _flag_a("dsw_1e_sessie_is_geweest", rules), rules)
+    return F.when(record_valid(rules), decided)
+
+
+def type_by_guidance(rules: Rules = DEFAULT_RULES) -> Column:
+    """The billing type that policy A would give a complete record with its group's flag."""
+    return _guidance_type(F.lit(True), F.lit(True), rules)
+
+
+def billing_gaps(rules: Rules = DEFAULT_RULES) -> Column:
+    """Names of the record fields that fail policy A's checks, in a fixed order."""
+    ins = norm("verzekeraar")
+    failing = (
+        ("geboortedatum_bekend", norm("geboortedatum_bekend") != F.lit("true")),
+        ("patient_id", is_blank("patient_id")),
+        ("verzekeraar", is_blank("verzekeraar") | (ins == F.lit(UNKNOWN.lower()))),
+        ("vgz_voldoende_begeleiding", ins.isin(*rules.vgz_group_exact) & ~_flag_a("vgz_voldoende_begeleiding", rules)),
+        ("dsw_1e_sessie_is_geweest", ins.isin(*rules.dsw_group_exact) & ~_flag_a("dsw_1e_sessie_is_geweest", rules)),
+    )
+    return F.array_compact(F.array(*(F.when(fails, F.lit(name)) for name, fails in failing)))
+
+
+def policy_a_value(kind: Column, rules: Rules = DEFAULT_RULES) -> Column:
+    """Euros that a policy A billing type earns; 0 when there is none."""
+    return (F.when(kind == FULL_A, F.lit(rules.tariff_full)).when(kind == DROPOUT_A, F.lit(rules.tariff_dropout))
+            .otherwise(F.lit(0.0)))
 
 
 def with_policy_a(deals: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
@@ -127,6 +156,12 @@ def with_policy_c(invoiced: DataFrame, created: DataFrame, rules: Rules = DEFAUL
     ``created`` holds ``(deal_id, created)``: the creation time of each deal's
     first landed row. It is unique per deal, so the join keeps every invoiced row.
     """
+    return (with_case_status(invoiced, rules).join(created, "deal_id", "left")
+            .withColumn("days_to_approval", floor_days(F.col("approval"), F.col("created"))))
+
+
+def with_case_status(invoiced: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """The part of policy C that the billing sheet alone decides."""
     from dealflow.functions.timestamps import parse_sheet_date
 
     approval = parse_sheet_date(F.col("mag_gedeclareerd_worden_datum"))
@@ -141,11 +176,10 @@ def with_policy_c(invoiced: DataFrame, created: DataFrame, rules: Rules = DEFAUL
              .otherwise(F.lit(0.0)))
     year = strip("geboortejaar")
     age = F.when(year.rlike(r"^[+-]?[0-9]+$"), F.lit(rules.age_reference_year) - year.try_cast("int"))
-    return (invoiced.join(created, "deal_id", "left")
+    return (invoiced
             .withColumn("insurer", clean_insurer(F.col("verzekeraar")))
             .withColumn("approval", approval)
             .withColumn("status", status)
             .withColumn("is_billable", F.col("approval").isNotNull())
             .withColumn("value", value)
-            .withColumn("days_to_approval", floor_days(F.col("approval"), F.col("created")))
             .withColumn("age", age.cast("int")))

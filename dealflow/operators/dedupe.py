@@ -33,7 +33,3 @@ def keep_first(df: DataFrame, key: str | Sequence[str], order: Sequence[Column])
 
 def first_landed(df: DataFrame, key: str) -> DataFrame:
     return keep_first(df, key, [F.col("page_id").asc(), F.col("page_pos").asc()])
-
-
-def last_landed(df: DataFrame, key: str) -> DataFrame:
-    return keep_first(df, key, [F.col("page_id").desc(), F.col("page_pos").desc()])

@@ -20,12 +20,6 @@ def phase_of_stage(rules: Rules = DEFAULT_RULES):
     return F.create_map(*names), F.create_map(*orders)
 
 
-def phase_dimension(spark, rules: Rules = DEFAULT_RULES) -> DataFrame:
-    """The eleven funnel phases with their order (a fixed 11-row dimension)."""
-    return spark.createDataFrame([(i, p) for i, (p, _) in enumerate(rules.phases)],
-                                 "phase_order int, phase string")
-
-
 def with_phase(facts: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Adds ``coach``, ``is_active``, ``phase``, ``phase_order``, ``days_in_phase``."""
     names, _ = phase_of_stage(rules)

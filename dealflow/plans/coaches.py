@@ -29,7 +29,7 @@ from dealflow.operators.billing import DROPOUT_B, FULL_B, with_policy_b
 from dealflow.operators.phases import phase_flow, phase_moves, with_phase
 from dealflow.operators.ranking import number_within
 from dealflow.plans.etl import deal_facts_from
-from dealflow.session import use_utc
+from dealflow.session import materialize, use_utc
 from dealflow.sources.crm import stage_entry_times
 from dealflow.sources.tables import Tables
 
@@ -275,6 +275,13 @@ def _period(spark, tables_dir):
     return period(_view(spark, tables_dir))
 
 
+def _stored_period(spark, tables_dir):
+    """The period's few columns that workload and conversion count, stored once
+    because each benchmark passes over them again."""
+    return materialize(_period(spark, tables_dir).select(
+        "coach", "is_active", "phase", "days_in_phase", "is_won", "is_lost"))
+
+
 def coach_revenue_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return coach_revenue(_period(spark, tables_dir))
 
@@ -303,16 +310,16 @@ def coach_count_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def coach_workload_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    p = _period(spark, tables_dir)
+    p = _stored_period(spark, tables_dir)
     return coach_workload(workload_rows(p), coach_count(p))
 
 
 def coach_stagnation_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return coach_stagnation(workload_rows(_period(spark, tables_dir)))
+    return coach_stagnation(workload_rows(_stored_period(spark, tables_dir)))
 
 
 def coach_conversion_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    p = _period(spark, tables_dir)
+    p = _stored_period(spark, tables_dir)
     return coach_conversion(p, coach_count(p))
 
 
@@ -332,12 +339,12 @@ def phase_distribution_labels_job(spark: SparkSession, tables_dir: str) -> DataF
 
 
 def phase_profile_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    p = _period(spark, tables_dir)
+    p = _stored_period(spark, tables_dir)
     return phase_profile(workload_rows(p), coach_count(p))
 
 
 def phase_profile_wide_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    p = _period(spark, tables_dir)
+    p = _stored_period(spark, tables_dir)
     return phase_profile_wide(phase_profile(workload_rows(p), coach_count(p)))
 
 

@@ -50,13 +50,13 @@ def stage_dimension_job(spark, tables_dir):
     return crm.stage_dimension(_tables(spark, tables_dir).pipelines)
 
 
-def _context(t: Tables, rules: Rules = DEFAULT_RULES) -> DataFrame:
+def deals_in_context(t: Tables, rules: Rules = DEFAULT_RULES) -> DataFrame:
     return with_stage_context(extracted_deals(t.deals, rules), crm.stage_dimension(t.pipelines),
                               crm.callback_pipeline(t.pipelines, rules), crm.read_owners(t.owners), rules)
 
 
 def deal_stage_context_job(spark, tables_dir):
-    return _context(_tables(spark, tables_dir)).select(
+    return deals_in_context(_tables(spark, tables_dir)).select(
         "deal_id", "dealstage", "dealstage_label", "stage_probability", "pipeline_id", "pipeline_label",
         "is_callback", "coach_naam", "coach_attribuut", "status_bucket")
 
@@ -80,7 +80,7 @@ def policy_a_billing_job(spark, tables_dir):
 
 def days_to_billable_job(spark, tables_dir):
     t = _tables(spark, tables_dir)
-    d = with_days_to_billable(with_first_guidance_set(with_policy_a(_context(t)), t.deal_history))
+    d = with_days_to_billable(with_first_guidance_set(with_policy_a(deals_in_context(t)), t.deal_history))
     return d.select("deal_id", "declarabel_op", "days_to_declarable")
 
 

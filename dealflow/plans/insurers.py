@@ -8,6 +8,7 @@ selection is applied as a semi-join against that short list.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -49,13 +50,16 @@ def default_insurers(invoiced: DataFrame, k: int = 10) -> DataFrame:
     return top_k(counts, [F.col("n").desc(), F.col("insurer").asc()], k).select("rank", "insurer", "n")
 
 
-def selection(classified: DataFrame, insurers: DataFrame, start: date = DEFAULT_START,
+def selection(classified: DataFrame, insurers: DataFrame | Sequence[str], start: date = DEFAULT_START,
               end: date = DEFAULT_END, rules: Rules = DEFAULT_RULES) -> DataFrame:
-    """Billable rows created in [start, end] (calendar dates) of the chosen insurers."""
-    chosen = broadcast_if_small(insurers.select("insurer").distinct(), rules.broadcast_max_rows)
+    """Billable rows created in [start, end] (calendar dates) of the chosen insurers,
+    given by canonical name or as a table with an ``insurer`` column."""
     day = F.to_date("created")
-    return (classified.filter(F.col("is_billable") & (day >= F.lit(start)) & (day <= F.lit(end)))
-            .join(chosen, "insurer", "left_semi"))
+    rows = classified.filter(F.col("is_billable") & (day >= F.lit(start)) & (day <= F.lit(end)))
+    if not isinstance(insurers, DataFrame):
+        return rows.filter(F.col("insurer").isin(*insurers))
+    chosen = broadcast_if_small(insurers.select("insurer").distinct(), rules.broadcast_max_rows)
+    return rows.join(chosen, "insurer", "left_semi")
 
 
 def insurer_kpis(selected: DataFrame) -> DataFrame:

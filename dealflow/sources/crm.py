@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from dealflow.config import DEFAULT_RULES, Rules
 from dealflow.functions.text import is_blank, null_if_empty, strip
 from dealflow.functions.timestamps import parse_crm_timestamp
-from dealflow.operators.dedupe import first_landed, last_landed
+from dealflow.operators.dedupe import first_landed
 
 # Deal properties the fact table reads.
 DEAL_PROPERTIES = (
@@ -118,13 +118,10 @@ def stage_entry_times(deals: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFra
 
 def contact_dimension(contacts: DataFrame) -> DataFrame:
     """Last landed copy of each contact with the three properties deals use."""
-    rows = contacts.select(
-        "contact_id", "page_id", "page_pos",
-        F.try_element_at("properties", F.lit("aangebracht_door")).alias("aangebracht_door"),
-        F.try_element_at("properties", F.lit("zip")).alias("zip"),
-        F.try_element_at("properties", F.lit("geslacht")).alias("geslacht"),
-    )
-    return last_landed(rows, "contact_id").drop("page_id", "page_pos")
+    used = F.struct(*(F.try_element_at("properties", F.lit(p)).alias(p) for p in ("aangebracht_door", "zip", "geslacht")))
+    # Grouped by its key, the side is dropped from every join whose contact columns nobody reads.
+    return (contacts.filter(F.col("contact_id").isNotNull()).groupBy("contact_id")
+            .agg(F.max_by(used, F.struct("page_id", "page_pos")).alias("c")).select("contact_id", "c.*"))
 
 
 def read_contacts(contacts: DataFrame, deals_read: DataFrame) -> DataFrame:

@@ -164,3 +164,8 @@ def test_profile_without_workload_still_lists_the_organisation(spark):
     count = spark.createDataFrame([(1,)], "coach_count long")
     profile = coaches.phase_profile(none, count).collect()
     assert [(r.scope, r.n) for r in profile] == [(coaches.ORGANISATION, None)] * 11
+
+
+def test_coach_plans_read_deals_once_and_no_contacts(spark, data_root):
+    plan = coaches.coach_revenue_job(spark, f"{data_root}/sf0.001")._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("Relation [deal_id") == 1 and "Relation [contact_id" not in plan
