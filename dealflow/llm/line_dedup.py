@@ -1,10 +1,11 @@
 """Removing passages of whole lines that an earlier document already has.
 
-Documents that overlap are found through rare lines: a line held by few documents
-is a key by itself, a common line only together with the line after it. Each key
-leads to the earliest document that holds it (the smallest doc_id), so a line found
-in a thousand documents gives a thousand candidate pairs and not a million, and
-every key in a later document is compared with a document that has it. Each pair is
+Documents that overlap are found through runs of lines just long enough to be deleted:
+from each line the shortest run that starts there, and the shortest that ends there.
+However common, each run leads to the earliest document that holds it (the smallest
+doc_id), so a passage found in a thousand documents gives a thousand candidate pairs
+and not a million, and every run in a later document is compared with a document that
+has it. Each pair is
 aligned by patience diff: lines that are unique in both and keep their order anchor
 the alignment, and equal lines around them join it. Aligned common blocks are then
 deleted from the later document; the first document with a passage keeps it.
@@ -16,16 +17,18 @@ from bisect import bisect_left
 from collections import Counter
 from collections.abc import Iterable, Iterator, Sequence
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dealflow.llm.common import stored
 
-#: A line in at most so many documents is rare.
-RARE_DOCUMENTS = 50
 #: Fewest characters of a common block that is deleted; shorter ones are everyday lines.
 BLOCK_CHARS = 100
+#: An odd factor and its inverse modulo 2**64, for the hashes of runs.
+FACTOR = 0x9E3779B97F4A7C15
+INVERSE = pow(FACTOR, -1, 1 << 64)
 
 
 def patience(a: Sequence[int], b: Sequence[int]) -> list[tuple[int, int]]:
@@ -83,7 +86,24 @@ def common_blocks(later: Sequence[int], earlier: Sequence[int], chars: Sequence[
     return [(i, j) for i, j in blocks if sum(chars[i:j + 1]) >= least]
 
 
-def repeated_blocks(docs: DataFrame, rare_documents: int = RARE_DOCUMENTS, block_chars: int = BLOCK_CHARS) -> DataFrame:
+def run_hashes(hashes: np.ndarray, chars: np.ndarray, ends: np.ndarray, least: int) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of the shortest runs of lines with at least ``least`` characters that start or
+    end at each line, and the number of the document that each lies in. The documents'
+    lines follow one another; ``ends`` has the position after each document's last line."""
+    n = len(hashes)
+    before = np.r_[0, np.cumsum(chars, dtype=np.int64)]
+    first = np.r_[np.arange(n), np.searchsorted(before, before[1:] - least, "right") - 1]
+    end = np.r_[np.searchsorted(before, before[:-1] + least), np.arange(1, n + 1)]
+    doc = np.searchsorted(ends, first, "right")
+    whole = (first >= 0) & (end <= np.r_[ends, 0][doc])
+    first, end = np.divmod(np.unique(first[whole] * (n + 1) + end[whole]), n + 1)
+    # A run's hash is a polynomial in the factor, shifted to start at its first line.
+    powers, back = (np.cumprod(np.r_[np.uint64(1), np.full(n, f, np.uint64)]) for f in (FACTOR, INVERSE))
+    sums = np.r_[np.uint64(0), np.cumsum(hashes.view(np.uint64) * powers[:n])]
+    return ((sums[end] - sums[first]) * back[first]).view(np.int64), np.searchsorted(ends, first, "right")
+
+
+def repeated_blocks(docs: DataFrame, block_chars: int = BLOCK_CHARS) -> DataFrame:
     """(doc_id, text_hash, blocks): for each document with something to delete, the
     (first, last) numbers of the lines of each block, counted from 0."""
     trimmed = F.transform(F.split("text", "\n"), lambda x: F.trim(x))
@@ -91,15 +111,19 @@ def repeated_blocks(docs: DataFrame, rare_documents: int = RARE_DOCUMENTS, block
         F.struct("doc_id", F.xxhash64("text").alias("text_hash")).alias("doc"),
         F.filter(F.transform(trimmed, lambda x, i: F.struct(i.alias("at"), F.xxhash64(x).alias("hash"), F.length(x).alias("chars"))),
                  lambda x: x.chars > 0).alias("lines")))
-    pairs_of_lines = F.transform("lines", lambda x, i: F.struct(
-        x["hash"].alias("one"), F.xxhash64(x["hash"], F.get(F.col("lines"), i + 1)["hash"]).alias("two"), (i + 1 < F.size("lines")).alias("more")))
-    keys = (lines.select("doc", F.explode(pairs_of_lines).alias("k"))
-            .select("doc", F.explode(F.array(F.struct(F.col("k.one").alias("key"), F.lit(True).alias("single")),
-                                             F.struct(F.when(F.col("k.more"), F.col("k.two")).alias("key"), F.lit(False).alias("single")))).alias("k"))
-            .select("doc", "k.*").filter("key is not null"))
-    first = (keys.groupBy("key", "single").agg(F.min("doc").alias("first"), F.max("doc").alias("last"), F.count(F.lit(1)).alias("n"))
-             .filter((F.col("first") != F.col("last")) & (~F.col("single") | (F.col("n") <= rare_documents))))
-    pairs = keys.join(first, ["key", "single"]).filter("doc <> first").select("doc", "first").distinct()
+    kind = lines.schema["doc"].dataType.simpleString()
+
+    def runs(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            of = batch.column(1)
+            ends = np.cumsum(of.value_lengths().to_numpy(), dtype=np.int64)
+            line = of.flatten()
+            key, doc = run_hashes(line.field("hash").to_numpy(), line.field("chars").to_numpy(), ends, block_chars)
+            yield pa.record_batch([batch.column(0).take(pa.array(doc)), pa.array(key)], names=["doc", "key"])
+
+    keys = lines.select("doc", "lines").mapInArrow(runs, f"doc {kind}, key bigint")
+    first = keys.groupBy("key").agg(F.min("doc").alias("first"), F.max("doc").alias("last")).filter("first <> last").drop("last")
+    pairs = keys.join(first, "key").filter("doc <> first").select("doc", "first").distinct()
     both = (pairs.join(lines, "doc").select("first", "doc", F.col("lines").alias("later"))
             .join(lines.select(F.col("doc").alias("first"), F.col("lines.hash").alias("earlier")), "first")
             .select("doc", F.col("later.hash").alias("later"), F.col("later.chars").alias("chars"), F.col("later.at").alias("at"), "earlier"))
@@ -112,12 +136,11 @@ def repeated_blocks(docs: DataFrame, rare_documents: int = RARE_DOCUMENTS, block
                 found.append([{"first": lines[i], "last": lines[j]} for i, j in common_blocks(later, earlier, chars, block_chars)])
             yield pa.record_batch([batch.column(0), pa.array(found, pa.list_(pa.struct([("first", pa.int32()), ("last", pa.int32())])))], names=["doc", "blocks"])
 
-    kind = lines.schema["doc"].dataType.simpleString()
     return (both.mapInArrow(align, f"doc {kind}, blocks array<struct<first:int,last:int>>").filter(F.size("blocks") > 0)
             .groupBy("doc").agg(F.array_distinct(F.flatten(F.collect_list("blocks"))).alias("blocks")).select("doc.*", "blocks"))
 
 
-def remove_repeated_blocks(docs: DataFrame, rare_documents: int = RARE_DOCUMENTS, block_chars: int = BLOCK_CHARS) -> DataFrame:
+def remove_repeated_blocks(docs: DataFrame, block_chars: int = BLOCK_CHARS) -> DataFrame:
     """``docs`` (doc_id, text, ...) with shortened texts and two last columns:
     ``n_lines`` and ``n_removed`` (lines).
 
@@ -126,7 +149,7 @@ def remove_repeated_blocks(docs: DataFrame, rare_documents: int = RARE_DOCUMENTS
     doc_id and text) are one document and are shortened alike; of rows that share a
     doc_id but not the text, the order of the texts' hashes decides.
     """
-    blocks = repeated_blocks(docs, rare_documents, block_chars).withColumnsRenamed({"doc_id": "_id", "text_hash": "_hash", "blocks": "_blocks"})
+    blocks = repeated_blocks(docs, block_chars).withColumnsRenamed({"doc_id": "_id", "text_hash": "_hash", "blocks": "_blocks"})
     joined = docs.join(blocks.hint("shuffle_hash"), (docs["doc_id"] == blocks["_id"]) & (F.xxhash64(docs["text"]) == blocks["_hash"]), "left")
     lines = F.split(docs["text"], "\n")
     left = F.filter(lines, lambda _, i: ~F.exists("_blocks", lambda b: i.between(b["first"], b["last"])))

@@ -43,5 +43,24 @@ def test_first_document_keeps_a_passage_and_later_ones_lose_it(spark):
     assert [r.text.strip() for r in got[1000]] == ["", ""]
 
 
+def test_long_lines_count_however_many_documents_have_them(spark):
+    rng = random.Random(3)
+    passage, copy = line(rng) * 2, line(rng) * 2
+    texts = {i: "\n".join([line(rng), passage, line(rng)]) for i in range(70)} | {i: copy for i in range(100, 170)}
+    docs = spark.createDataFrame(list(texts.items()), "doc_id long, text string")
+    got = {r.doc_id: r.text for r in line_dedup.remove_repeated_blocks(docs).collect()}
+    assert {i for i in got if passage in got[i]} == {0}
+    assert {i for i in got if copy in got[i]} == {100}
+    assert all(got[i].split("\n") == texts[i].split("\n")[::2] for i in range(1, 70))
+
+
+def test_short_lines_lead_to_the_document_that_has_them_all(spark):
+    a, b, c = "a" * 40, "b" * 40, "c" * 40
+    texts = {1: [a, b, "own 1"], 2: ["own 2", b, c], 3: ["own 3", a, b, c], 4: ["own 4", a, b, c, "last"]}
+    docs = spark.createDataFrame([(i, "\n".join(t)) for i, t in texts.items()], "doc_id long, text string")
+    got = {r.doc_id: r.text.split("\n") for r in line_dedup.remove_repeated_blocks(docs).collect()}
+    assert got == texts | {4: ["own 4", "last"]}
+
+
 def test_empty_table(spark):
     assert line_dedup.remove_repeated_blocks(spark.createDataFrame([], "doc_id long, text string")).count() == 0
