@@ -7,8 +7,10 @@ doc_id), so a passage found in a thousand documents gives a thousand candidate p
 and not a million, and every run in a later document is compared with a document that
 has it. Each pair is
 aligned by patience diff: lines that are unique in both and keep their order anchor
-the alignment, and equal lines around them join it. Aligned common blocks are then
-deleted from the later document; the first document with a passage keeps it.
+the alignment, and equal lines around them join it. Passages that stand more than once
+or in another order do not align; they are looked up one by one in what is left, until
+both have no block in common. Common blocks are then deleted from the later document;
+the first document with a passage keeps it.
 """
 
 from __future__ import annotations
@@ -73,8 +75,24 @@ def patience(a: Sequence[int], b: Sequence[int]) -> list[tuple[int, int]]:
     return sorted(out)
 
 
+def shortest_runs(chars: Sequence[int], least: int) -> Iterator[tuple[int, int]]:
+    """(first, end) of the shortest run of lines from each position that has ``least``
+    characters. No run holds a line with 0 characters."""
+    first = total = 0
+    for end, n in enumerate(chars, 1):
+        if not n:
+            first, total = end, 0
+            continue
+        total += n
+        while first < end and total >= least:
+            yield first, end
+            total -= chars[first]
+            first += 1
+
+
 def common_blocks(later: Sequence[int], earlier: Sequence[int], chars: Sequence[int], least: int) -> list[tuple[int, int]]:
-    """(first, last) positions in ``later`` of the aligned blocks of at least ``least`` characters."""
+    """(first, last) positions in ``later`` of the blocks of at least ``least`` characters
+    that ``earlier`` has too. What is left of ``later`` has no such block."""
     blocks: list[list[int]] = []
     before = (-2, -2)
     for i, j in patience(later, earlier):
@@ -83,7 +101,30 @@ def common_blocks(later: Sequence[int], earlier: Sequence[int], chars: Sequence[
         else:
             blocks.append([i, i])
         before = (i, j)
-    return [(i, j) for i, j in blocks if sum(chars[i:j + 1]) >= least]
+    found = [(i, j) for i, j in blocks if sum(chars[i:j + 1]) >= least]
+
+    known = set(earlier)
+    left = [n if x in known else 0 for x, n in zip(later, chars, strict=True)]
+    for i, j in found:
+        left[i:j + 1] = [0] * (j + 1 - i)
+    runs = list(shortest_runs(left, least))
+    if not runs:
+        return found
+    length = dict(zip(later, chars, strict=True))
+    places: dict[tuple[int, ...], int] = {}
+    for i, end in shortest_runs([length.get(x, 0) for x in earlier], least):
+        places.setdefault(tuple(earlier[i:end]), i)
+    done = 0
+    for i, end in runs:
+        place = places.get(tuple(later[i:end])) if i >= done else None
+        if place is None:
+            continue
+        place += end - i
+        while end < len(later) and left[end] and place < len(earlier) and later[end] == earlier[place]:
+            end, place = end + 1, place + 1
+        found.append((i, end - 1))
+        done = end
+    return sorted(found)
 
 
 def run_hashes(hashes: np.ndarray, chars: np.ndarray, ends: np.ndarray, least: int) -> tuple[np.ndarray, np.ndarray]:

@@ -16,6 +16,22 @@ def test_patience_aligns_around_unique_lines():
         assert all(x[0] < y[0] and x[1] < y[1] for x, y in zip(found, found[1:], strict=False))
 
 
+def test_nothing_left_is_common_to_both():
+    rng = random.Random(5)
+    for _ in range(3000):
+        size = [rng.randint(1, 9) for _ in range(6)]
+        later, earlier = ([rng.randrange(6) for _ in range(rng.randrange(14))] for _ in range(2))
+        runs = {tuple(earlier[i:j]) for i in range(len(earlier)) for j in range(i + 1, len(earlier) + 1)}
+        blocks = line_dedup.common_blocks(later, earlier, [size[x] for x in later], 10)
+        gone = [k for i, j in blocks for k in range(i, j + 1)]
+        assert len(gone) == len(set(gone))
+        assert all(tuple(later[i:j + 1]) in runs and sum(size[x] for x in later[i:j + 1]) >= 10 for i, j in blocks)
+        for i in range(len(later)):
+            for j in range(i + 1, len(later) + 1):
+                if sum(size[x] for x in later[i:j]) >= 10 and tuple(later[i:j]) in runs:
+                    assert not set(gone).isdisjoint(range(i, j))
+
+
 def line(rng):
     return " ".join("".join(rng.choice("abcdefgh") for _ in range(6)) for _ in range(10))
 
@@ -62,5 +78,15 @@ def test_short_lines_lead_to_the_document_that_has_them_all(spark):
     assert got == texts | {4: ["own 4", "last"]}
 
 
+def test_passages_that_stand_twice_in_one_document(spark):
+    rng = random.Random(6)
+    passage = [line(rng) for _ in range(3)]
+    own = {i: [line(rng) for _ in range(3)] for i in range(60)}
+    texts = {i: [o[0], *passage, o[1], *(passage if i in (0, 7) else []), o[2]] for i, o in own.items()}
+    docs = spark.createDataFrame([(i, "\n".join(t)) for i, t in texts.items()], "doc_id long, text string")
+    got = {r.doc_id: r.text.split("\n") for r in line_dedup.remove_repeated_blocks(docs).collect()}
+    assert got == own | {0: texts[0]}
+
+
 def test_empty_table(spark):
     assert line_dedup.remove_repeated_blocks(spark.createDataFrame([], "doc_id long, text string")).count() == 0
