@@ -12,7 +12,8 @@ likelihood mixes both models; ordinary words then hardly count against toxic one
 A document's score is the summed difference per character, turned into a
 probability by a logistic curve.
 
-Counts cover every labelled document. The numbers go to the workers in an array of
+The counts behind the scores cover every labelled document. The curve is fitted
+beforehand, on documents that are left out of a first count. The numbers go to the workers in an array of
 fixed length, addressed by a hash, so its size does not grow with the corpus.
 """
 
@@ -35,7 +36,7 @@ DISCOUNT = 0.75
 TOXIC_WORDS = 0.02
 #: Length of the array that holds the models' log-likelihood ratios (32 MB).
 SLOTS = 8_388_593
-#: One in so many labelled documents is kept from the counts, to fit the logistic curve.
+#: One in so many labelled documents is kept from the first counts, to fit the logistic curve.
 CURVE_SHARE = 5
 #: Most documents used to fit the logistic curve: those with the smallest hashes.
 CURVE_DOCS = 20_000
@@ -171,22 +172,24 @@ def score(docs: DataFrame, labels: DataFrame, learn_from: Column | None = None)
     else:
         known = docs
     known = known.select("doc_id", "text")
-    # The curve must not see the documents that the models know by heart.
+    # The curve must not see documents that its models know by heart, so it has models of its own.
     for_curve = F.pmod(F.xxhash64("doc_id"), F.lit(CURVE_SHARE)) == 0
-    model = spark.sparkContext.broadcast(_ratio_array(log_ratios(
+    others = spark.sparkContext.broadcast(_ratio_array(log_ratios(
         known.filter(~for_curve).join(labels.filter(~for_curve).hint("shuffle_hash"), "doc_id"))))
 
     few = labels.filter(for_curve).orderBy(F.xxhash64("doc_id"), "doc_id", "toxic").limit(CURVE_DOCS)
 
     def measure(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            total, chars = text_ratios(batch.column(0).to_pylist(), model.value)
+            total, chars = text_ratios(batch.column(0).to_pylist(), others.value)
             yield pa.record_batch([batch.column(1), pa.array(total), pa.array(chars)], names=["toxic", "total", "chars"])
 
     sample = (known.join(F.broadcast(few), "doc_id").select("text", "toxic")
               .mapInArrow(measure, "toxic bigint, total double, chars bigint").toArrow())
     total, chars, toxic = (sample.column(c).to_numpy() for c in ("total", "chars", "toxic"))
     curve = fit_curve(features(total, chars), toxic)
+    others.unpersist()
+    model = spark.sparkContext.broadcast(_ratio_array(log_ratios(known.join(labels.hint("shuffle_hash"), "doc_id"))))
     at = docs.columns.index("text")
 
     def apply(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -30,6 +30,21 @@ def test_held_out_accuracy_and_odd_rows(spark):
     assert all(r.toxicity < 0.5 for r in got if r.doc_id in (9001, 9002))
 
 
+def test_learns_from_the_documents_of_the_curve_too(spark):
+    """The made-up insult "hyxxje" stands only in labelled documents that the curve is fitted on."""
+    rows = {i: (t, y) for i, t, y in made_up_corpus(random.Random(8), 1500)}
+    kept = [r.id for r in spark.range(1500).filter(F.pmod(F.xxhash64("id"), F.lit(toxicity.CURVE_SHARE)) == 0).collect()]
+    ordinary = [i for i in rows if not rows[i][1]]
+    for i in [i for i in kept if not rows[i][1]][:40]:
+        rows[i] = (rows[i][0] + " hyxxje hyxxje", 1)
+    new = {2000 + i: rows[i][0] + " hyxxje hyxxje" for i in ordinary if i not in kept}
+    docs = spark.createDataFrame([(i, t) for i, (t, _) in rows.items()] + list(new.items()), "doc_id long, text string")
+    labels = spark.createDataFrame([(i, y) for i, (_, y) in rows.items()], "doc_id long, toxic int")
+    got = {r.doc_id: r.toxicity for r in toxicity.score(docs, labels).collect()}
+    assert sum(got[i] >= 0.5 for i in new) / len(new) > 0.95
+    assert sum(got[i - 2000] < 0.5 for i in new) / len(new) > 0.95
+
+
 def test_without_labels_or_documents(spark):
     none = spark.createDataFrame([], "doc_id long, toxic int")
     docs = spark.createDataFrame([(1, "a b")], "doc_id long, text string")
