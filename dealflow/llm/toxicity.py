@@ -13,8 +13,9 @@ A document's score is the summed difference per character, turned into a
 probability by a logistic curve.
 
 The counts behind the scores cover every labelled document. The curve is fitted
-beforehand, on documents that are left out of a first count. The numbers go to the workers in an array of
-fixed length, addressed by a hash, so its size does not grow with the corpus.
+beforehand, on documents that are left out of a first count. The numbers go to the
+workers as a sorted table with a row for each continuation and context, however many
+there are, so none takes the number of another.
 """
 
 from __future__ import annotations
@@ -34,8 +35,6 @@ CONTEXT = 3
 DISCOUNT = 0.75
 #: Share of a toxic text's words that come from the toxic model; the others are ordinary language.
 TOXIC_WORDS = 0.02
-#: Length of the array that holds the models' log-likelihood ratios (32 MB).
-SLOTS = 8_388_593
 #: One in so many labelled documents is kept from the first counts, to fit the logistic curve.
 CURVE_SHARE = 5
 #: Most documents used to fit the logistic curve: those with the smallest hashes.
@@ -44,8 +43,12 @@ CURVE_DOCS = 20_000
 FACTORS = (180_143_985_094, 97_860_141_787, 211_106_232_533, 134_987_641_553)
 
 
-def _slot(gram: Column) -> Column:
-    return F.pmod(sum((F.ascii(F.substring(gram, i + 1, 1)).cast("bigint") * f for i, f in enumerate(FACTORS)), F.lit(0)), F.lit(SLOTS))
+#: Hashes of continuations and contexts in rising order, and their log-likelihood ratios.
+Ratios = tuple[np.ndarray, np.ndarray]
+
+
+def _hash(gram: Column) -> Column:
+    return sum((F.ascii(F.substring(gram, i + 1, 1)).cast("bigint") * f for i, f in enumerate(FACTORS)), F.lit(0).cast("bigint"))
 
 
 def log_ratios(docs: DataFrame) -> DataFrame:
@@ -88,13 +91,20 @@ def log_ratios(docs: DataFrame) -> DataFrame:
         F.col("context").alias("gram"), F.log(weight("t") / weight("o")).alias("ratio"), F.col("all_both").alias("seen")))
 
 
-def _ratio_array(ratios: DataFrame) -> np.ndarray:
-    """The ratios by slot; the few that share a slot are averaged by their counts."""
-    slots = (ratios.groupBy(_slot(F.col("gram")).alias("slot"))
-             .agg((F.sum(F.col("ratio") * F.col("seen")) / F.sum("seen")).cast("float").alias("ratio")).toArrow())
-    out = np.full(SLOTS, np.nan, np.float32)
-    out[slots.column("slot").to_numpy()] = slots.column("ratio").to_numpy()
-    return out
+def ratio_table(ratios: DataFrame) -> Ratios:
+    """The result of ``log_ratios`` as the workers look it up."""
+    rows = (ratios.groupBy(_hash(F.col("gram")).alias("hash"))
+            .agg((F.sum(F.col("ratio") * F.col("seen")) / F.sum("seen")).cast("float").alias("ratio")).toArrow())
+    hashes, values = (rows.column(c).to_numpy() for c in ("hash", "ratio"))
+    order = np.argsort(hashes)
+    # The last row is larger than any hash, so that every search ends at a row.
+    return np.r_[hashes[order], np.iinfo(np.int64).max], np.r_[values[order], np.float32(np.nan)]
+
+
+def _find(hashes: np.ndarray, ratios: Ratios) -> np.ndarray:
+    """The ratio of each hash; NaN where there is none."""
+    at = np.searchsorted(ratios[0], hashes)
+    return np.where(ratios[0][at] == hashes, ratios[1][at], np.float32(np.nan))
 
 
 class _Numbers(dict):
@@ -105,15 +115,15 @@ class _Numbers(dict):
         return n
 
 
-def _word_ratios(words: list[str], ratios: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def _word_ratios(words: list[str], ratios: Ratios) -> tuple[np.ndarray, np.ndarray]:
     """Each word's summed log ratio, and its number of predicted characters."""
     pad = " " * CONTEXT
     chars = np.frombuffer((pad + (" " + pad).join(words) + " ").encode("utf-32-le"), "<u4").astype(np.int64)
     n = len(chars) - CONTEXT
     context = functools.reduce(np.add, (chars[i:i + n] * FACTORS[i] for i in range(CONTEXT)))
-    value = ratios[(context + chars[CONTEXT:] * FACTORS[CONTEXT]) % SLOTS]
+    value = _find(context + chars[CONTEXT:] * FACTORS[CONTEXT], ratios)
     missing = np.flatnonzero(np.isnan(value))
-    value[missing] = ratios[context[missing] % SLOTS]
+    value[missing] = _find(context[missing], ratios)
     lengths = np.fromiter(map(len, words), np.int64, len(words)) + 1
     start = np.r_[0, np.cumsum(lengths + CONTEXT)[:-1]]
     # The characters of the padding are not predicted.
@@ -122,7 +132,7 @@ def _word_ratios(words: list[str], ratios: np.ndarray) -> tuple[np.ndarray, np.n
     return np.log1p(TOXIC_WORDS * np.expm1(np.minimum(total, 50))), lengths
 
 
-def text_ratios(texts: list[str | None], ratios: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def text_ratios(texts: list[str | None], ratios: Ratios) -> tuple[np.ndarray, np.ndarray]:
     """For each text the log-likelihood difference and the number of characters."""
     numbers = _Numbers()
     total, chars = np.zeros(len(texts)), np.zeros(len(texts), np.int64)
@@ -174,7 +184,7 @@ def score(docs: DataFrame, labels: DataFrame, learn_from: Column | None = None)
     known = known.select("doc_id", "text")
     # The curve must not see documents that its models know by heart, so it has models of its own.
     for_curve = F.pmod(F.xxhash64("doc_id"), F.lit(CURVE_SHARE)) == 0
-    others = spark.sparkContext.broadcast(_ratio_array(log_ratios(
+    others = spark.sparkContext.broadcast(ratio_table(log_ratios(
         known.filter(~for_curve).join(labels.filter(~for_curve).hint("shuffle_hash"), "doc_id"))))
 
     few = labels.filter(for_curve).orderBy(F.xxhash64("doc_id"), "doc_id", "toxic").limit(CURVE_DOCS)
@@ -189,7 +199,7 @@ def score(docs: DataFrame, labels: DataFrame, learn_from: Column | None = None)
     total, chars, toxic = (sample.column(c).to_numpy() for c in ("total", "chars", "toxic"))
     curve = fit_curve(features(total, chars), toxic)
     others.unpersist()
-    model = spark.sparkContext.broadcast(_ratio_array(log_ratios(known.join(labels.hint("shuffle_hash"), "doc_id"))))
+    model = spark.sparkContext.broadcast(ratio_table(log_ratios(known.join(labels.hint("shuffle_hash"), "doc_id"))))
     at = docs.columns.index("text")
 
     def apply(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

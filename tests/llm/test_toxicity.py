@@ -1,3 +1,4 @@
+import math
 import random
 
 from pyspark.sql import functions as F
@@ -56,3 +57,16 @@ def test_ratios_follow_the_classes(spark):
     docs = spark.createDataFrame([("aab aab aac", 0)] * 5 + [("aab xyz", 1)], "text string, toxic long")
     ratios = {r.gram: r.ratio for r in toxicity.log_ratios(docs.withColumn("toxic", F.col("toxic"))).collect()}
     assert ratios["   x"] > 1 and abs(ratios["   a"]) < 1 and ratios["aac "] <= 0.1
+
+
+def test_no_continuation_takes_the_ratio_of_another(spark):
+    rng = random.Random(9)
+    words = ["".join(chr(rng.randrange(0x4E00, 0x9FFF)) for _ in range(3)) for _ in range(12_000)]
+    docs = spark.createDataFrame([(" ".join(words[i:i + 100]), i // 100 % 2) for i in range(0, 10_000, 100)], "text string, toxic long")
+    ratios = toxicity.log_ratios(docs)
+    known = {r.gram: r.ratio for r in ratios.collect()}
+    got, _ = toxicity.text_ratios(words, toxicity.ratio_table(ratios))
+    for word, value in zip(words, got, strict=True):
+        text = f"   {word} "
+        total = sum(known.get(text[i:i + 4], known.get(text[i:i + 3], 0.0)) for i in range(len(word) + 1))
+        assert abs(value - math.log1p(toxicity.TOXIC_WORDS * math.expm1(total))) < 1e-4
