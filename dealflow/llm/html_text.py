@@ -26,7 +26,7 @@ au aux avec ce dans de des du elle en est et il la le les par pas pour que qui s
 al como con de del el en es la las lo los no para por que se su un una y
 """.split())
 #: Elements whose text is never shown as text.
-HIDDEN = ("script", "style", "noscript", "template", "textarea", "select", "svg", "iframe", "head", "title")
+HIDDEN = ("script", "style", "noscript", "template", "textarea", "select", "svg", "iframe", "title")
 #: Elements that hold no article text.
 OUTSIDE = frozenset(("nav", "footer", "aside", "form", "menu", "button", "dialog"))
 #: Words in a class, id or role that mark such elements.
@@ -115,7 +115,7 @@ def blocks_of(html: str) -> list[Block]:
         if tag in ("article", "main"):
             articles = max(0, articles + (-1 if closing else 1))
             part += 1
-        elif not closing and tag not in VOID and tag not in INLINE and tag not in ("html", "body") and (
+        elif not closing and tag not in VOID and tag not in INLINE and tag not in ("html", "head", "body") and (
                 _is_outside(tag, m[3]) or tag == "header" and not articles):
             outside, depth = tag, 1
     pieces.append(unescape(html[at:]))

@@ -17,6 +17,11 @@ def test_page_without_marks_and_short_neighbours():
     assert html_text.main_text(page) == f"{LONG}\nYes.\n{LONG}"
 
 
+def test_page_without_the_optional_end_of_its_head():
+    for head in ("<head>", '<head id="share">'):
+        assert html_text.main_text(f"<html>{head}<title>T</title><style>p {{}}</style><body><p>{LONG}</p></body></html>") == LONG
+
+
 def test_odd_rows(spark):
     pages = spark.createDataFrame([(1, None, "a"), (2, "", "b"), (3, "<p", "c"), (3, "<p>" * 50_000, "c"), (4, "<article>é<!-- x", "d")],
                                   "page_id long, html string, text string")
