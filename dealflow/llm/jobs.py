@@ -5,7 +5,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dealflow.llm import html_text, line_dedup, mixing, packing, personal_data, quality_rules, simhash, substring_dedup, topk_search, toxicity
+from dealflow.llm import (
+    html_text, license_scan, line_dedup, mixing, packing, personal_data, quality_rules, simhash, substring_dedup, topk_search, toxicity,
+)
 from dealflow.llm.common import read_table
 
 
@@ -82,3 +84,18 @@ def personal_data_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
     return found.select("doc_id", *map(count, personal_data.STRICT), F.sha2(personal_data.listed(strict), 256).alias("base_sha256"),
                         personal_data.listed(F.col("spans")).alias("spans"))
+
+
+def license_scan_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The licenses that each document names or quotes, and where their phrases stand."""
+    found = license_scan.scan(read_table(spark, tables_dir, "documents").select("doc_id", "text"))
+
+    def listed(labels: Column) -> Column:
+        return F.concat_ws(",", F.sort_array(F.array_distinct(labels)))
+
+    named, quoted = F.col("phrases.label"), F.col("notices.label")
+    return found.select(
+        "doc_id", "n_words", F.size("phrases").cast("bigint").alias("n_base"),
+        F.array_min("phrases.word").alias("first_word"), F.array_max("phrases.word").alias("last_word"),
+        listed(named).alias("base_labels"), listed(F.concat(named, quoted)).alias("labels"),
+        F.when(F.size("phrases") > 0, 1.0).otherwise(F.coalesce(F.array_max("notices.containment"), F.lit(0.0))).alias("score"))
