@@ -102,9 +102,12 @@ def first_guidance_times(history: DataFrame, prop_name: str = "hoeveelheid_begel
             .groupBy("deal_id").agg(F.min("changed_ts").alias("first_set")))
 
 
-def with_first_guidance_set(deals: DataFrame, history: DataFrame) -> DataFrame:
-    """``first_set`` for deals whose current amount of guidance is filled in."""
-    firsts = first_guidance_times(history)
+def with_first_guidance_set(deals: DataFrame, history: DataFrame | None) -> DataFrame:
+    """``first_set`` for deals whose current amount of guidance is filled in.
+
+    Without a history, ``deals`` bring each deal's earliest time along.
+    """
+    if history is not None:
+        deals = deals.join(first_guidance_times(history), "deal_id", "left")
     filled = ~is_blank("hoeveelheid_begeleiding")
-    return (deals.join(firsts, "deal_id", "left")
-            .withColumn("first_set", F.when(filled, F.col("first_set"))))
+    return deals.withColumn("first_set", F.when(filled, F.col("first_set")))

@@ -69,10 +69,11 @@ def dimension_sides(pipelines: DataFrame, owners: DataFrame,
 
 
 def enrich_deals(deals: DataFrame, pipelines: DataFrame, owners: DataFrame, contacts: DataFrame,
-                 history: DataFrame, rules: Rules = DEFAULT_RULES,
+                 history: DataFrame | None, rules: Rules = DEFAULT_RULES,
                  sides: tuple[DataFrame, DataFrame, DataFrame] | None = None) -> DataFrame:
     """All derivations of the extract job over already extracted deals.
 
+    Without a ``history``, ``deals`` hold the time their guidance was first set.
     ``sides`` (from ``dimension_sides``) lets a caller that enriches many
     batches size-check the dimensions once.
     """

@@ -2,15 +2,16 @@
 
 Tables are read with their declared schema, never an inferred one, so that
 ids stay text and a malformed landing fails the job instead of silently
-changing types. Parquet is the landing format; JSON Lines pages are read in
-FAILFAST mode.
+changing types. Every file is held to that schema by the scan itself: a file that
+lacks a column stops the first job or stream that reads the column, by name.
+Parquet is the landing format; JSON Lines pages are read in FAILFAST mode.
 """
 
 from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -83,6 +84,39 @@ SCHEMAS: dict[str, T.StructType] = {
 }
 
 
+#: What a text column holds in all rows of a file that lacks the column.
+ABSENT = "<absent column>"
+
+
+def marking_schema(name: str) -> T.StructType:
+    """The declared schema, with a default for text columns that a file lacks (as
+    ``ALTER TABLE ... ADD COLUMN ... DEFAULT`` gives older files)."""
+    return T.StructType([T.StructField(f.name, f.dataType, True, {"EXISTS_DEFAULT": f"'{ABSENT}'"} if f.dataType == _S else None)
+                         for f in SCHEMAS[name].fields])
+
+
+def stop_at_absent_columns(table: DataFrame) -> DataFrame:
+    """``table``, read with ``marking_schema``; reading a column that a file lacks fails.
+
+    Columns that are not text are never null in a well-formed landing, so a null
+    means that the file lacks them. Nothing more is scanned than the job needs.
+    """
+    def failure(field: T.StructField) -> Column:
+        return F.raise_error(F.concat(F.lit(f"no column {field.name} in "), F.col("_metadata.file_path")))
+
+    columns = []
+    for field in table.schema.fields:
+        c = F.col(field.name)
+        if isinstance(field.dataType, (T.MapType, T.ArrayType)):
+            # Looked into many times by each job, so checked once, before.
+            table = table.filter(F.when(c.isNull(), failure(field)).otherwise(True))
+            columns.append(c)
+        else:
+            absent = c == ABSENT if field.dataType == _S else c.isNull()
+            columns.append(F.when(absent, failure(field)).otherwise(c).alias(field.name))
+    return table.select(*columns, "_metadata")
+
+
 def table_path(base_dir: str, name: str) -> str:
     return os.path.join(base_dir, f"{name}.parquet")
 
@@ -90,7 +124,8 @@ def table_path(base_dir: str, name: str) -> str:
 def read_table(spark: SparkSession, base_dir: str, name: str, fmt: str = "parquet") -> DataFrame:
     """Read one landed table with its declared schema.
 
-    A table without one of its declared columns is malformed and stops the job.
+    A table without one of its declared columns is malformed and stops the job;
+    so does a single file without one that the job reads.
     Pipelines also get ``pipeline_pos``, their place by file name and row number.
     ``fmt`` is ``parquet`` (the landing format) or ``json`` (JSON Lines pages,
     read in FAILFAST mode so a malformed page stops the job).
@@ -103,10 +138,18 @@ def read_table(spark: SparkSession, base_dir: str, name: str, fmt: str = "parque
     missing = set(schema.names) - set(spark.read.option("mergeSchema", "false").parquet(path).columns)
     if missing:
         raise ValueError(f"{path} lacks the columns {sorted(missing)}")
-    table = spark.read.schema(schema).parquet(path)
+    table = stop_at_absent_columns(spark.read.schema(marking_schema(name)).parquet(path))
     if name == "pipelines":
-        table = table.select("*", F.struct("_metadata.file_name", "_metadata.row_index").alias("pipeline_pos"))
-    return table
+        table = table.withColumn("pipeline_pos", F.struct("_metadata.file_name", "_metadata.row_index"))
+    return table.drop("_metadata")
+
+
+def read_landing_stream(spark: SparkSession, landing_dir: str, name: str, files_per_batch: int | None = None) -> DataFrame:
+    """The files of one table as a stream, held to the same schema as ``read_table``."""
+    reader = spark.readStream.schema(marking_schema(name))
+    if files_per_batch:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    return stop_at_absent_columns(reader.parquet(landing_dir)).drop("_metadata")
 
 
 class Tables:
