@@ -4,7 +4,8 @@ A page is cut into blocks at block-level tags. The first pass decides blocks by
 they stand (menus, footers, forms, adverts and comments are out), by their share of
 linked characters, their length and their density of stop words. Short blocks and
 those with few stop words stay undecided; in the second pass they take the label of
-the nearest decided blocks around them in the same part of the page.
+the nearest decided blocks around them in the same part of the page. On pages in a
+language whose stop words are not listed, length and links decide alone.
 """
 
 from __future__ import annotations
@@ -34,6 +35,8 @@ OUTSIDE_NAMES = frozenset("""
 ad ads advert advertisement banner breadcrumb breadcrumbs comment comments consent cookie cookies disqus footer menu
 modal nav navbar navigation newsletter notice popup promo related reply replies share sidebar social sponsor sponsored subscribe
 """.split())
+#: Words beside them that say that the element has such a part, or has none, not that it is one.
+BESIDE = frozenset("has have having hide hides is no non not off show shows with without".split())
 #: Elements that do not end a block.
 INLINE = frozenset("""
 a abbr acronym b bdi bdo big br cite code data del dfn em font i img ins kbd label mark q s samp small span strike strong sub sup
@@ -45,6 +48,7 @@ LONG_WORDS = 25
 SHORT_WORDS = 10
 STOP_DENSITY = 0.12
 LINK_DENSITY = 0.5
+UNKNOWN_WORD_CHARS = 6
 
 _hidden = re.compile(rf"<!--.*?(?:-->|$)|<({'|'.join(HIDDEN)})\b[^>]*>.*?(?:</\1\s*>|$)", re.I | re.S)
 _tag = re.compile(r"""<(/?)([a-zA-Z][^\s/>]*)((?:[^>"']|"[^"]*"|'[^']*')*)>|<[!?/][^>]*>""")
@@ -61,8 +65,10 @@ class Block:
 
 
 def _is_outside(tag: str, attributes: str) -> bool:
-    return tag in OUTSIDE or bool(attributes) and any(
-        not OUTSIDE_NAMES.isdisjoint(re.split(r"[^a-z]+", m.lower())) for m in _names.findall(attributes))
+    if tag in OUTSIDE:
+        return True
+    names = (re.split(r"[^a-z]+", name) for m in _names.findall(attributes or "") for name in m.strip("\"'").lower().split())
+    return any(not OUTSIDE_NAMES.isdisjoint(name) and BESIDE.isdisjoint(name) for name in names)
 
 
 def blocks_of(html: str) -> list[Block]:
@@ -123,13 +129,25 @@ def blocks_of(html: str) -> list[Block]:
     return out
 
 
-def first_label(block: Block) -> bool | None:
-    """True for main text, False for the rest, None if it can't be told from the block."""
-    words = block.text.lower().split()
+def is_dense(words: list[str]) -> bool:
+    return sum(w in STOP_WORDS for w in words) >= STOP_DENSITY * len(words)
+
+
+def knows_language(blocks: list[Block]) -> bool:
+    """Whether the page's text outside its menus has enough of the listed stop words."""
+    words = [w for b in blocks if not b.outside and b.linked <= LINK_DENSITY * len(b.text) for w in b.text.lower().split()]
+    return sum(w in STOP_WORDS for w in words) >= STOP_DENSITY / 2 * len(words)
+
+
+def first_label(block: Block, known: bool = True) -> bool | None:
+    """True for main text, False for the rest, None if it can't be told from the block.
+    In a language that is not ``known``, words are counted by their usual length, so
+    that scripts without spaces have some too."""
     if block.outside or block.linked > LINK_DENSITY * len(block.text):
         return False
-    dense = sum(w in STOP_WORDS for w in words) >= STOP_DENSITY * len(words)
-    if len(words) >= LONG_WORDS and dense or block.in_article and len(words) >= SHORT_WORDS and dense:
+    words = block.text.lower().split()
+    count = len(words) if known else max(len(words), len(block.text) // UNKNOWN_WORD_CHARS)
+    if count >= (SHORT_WORDS if block.in_article else LONG_WORDS) and (not known or is_dense(words)):
         return True
     return None
 
@@ -138,7 +156,8 @@ def main_text(html: str | None) -> str:
     """The main text, one line per block; empty if there is none."""
     blocks = blocks_of(html or "")
     # A link list inside an article says nothing about the article's blocks around it.
-    labels = [first_label(b) for b in blocks]
+    known = knows_language(blocks)
+    labels = [first_label(b, known) for b in blocks]
     before: list[bool | None] = []
     last: dict[int, bool] = {}
     for block, label in zip(blocks, labels, strict=True):
@@ -163,7 +182,8 @@ def main_text(html: str | None) -> str:
 
 
 def extract(pages: DataFrame) -> DataFrame:
-    """``pages`` (html, ...) with a last column ``text``. A null html gives an empty text."""
+    """``pages`` (html, ...) with a last column ``text``. A null html gives an empty
+    text; rows that repeat a page are treated alike."""
     pages = pages.drop("text")
     at = pages.columns.index("html")
 

@@ -37,7 +37,7 @@ LOOSE = {
     "email": r"(?<![A-Za-z0-9._-])[A-Za-z0-9][A-Za-z0-9._-]{1,63} ?[\[(]at[\])] ?[A-Za-z0-9-]{1,63}(?: ?(?:\.|[\[(]dot[\])]) ?[A-Za-z0-9-]{2,63}){1,4}",
     "phone": r"(?<![0-9A-Za-z+.-])(?:\([0-9]{2,4}\) ?|[0-9]{2,4}[ .-])[0-9]{3,4}[ .-][0-9]{3,4}(?![0-9A-Za-z-])",
     "account": r"(?<![0-9A-Za-z])[A-Z]{2}[0-9]{2}(?: ?[0-9A-Z]{4}){3,7}(?: ?[0-9A-Z]{1,3})?(?![0-9A-Za-z])",
-    "secret": r"(?i:(?<![a-z])(?:password|passwd|token|secret|api_?key) ?[=:] ?\"?[0-9a-z_/+-]{8,128})|(?<![0-9A-Za-z])[A-Z]{4}[0-9A-Z]{16}(?![0-9A-Za-z])",
+    "secret": r"(?i:(?<![a-z])(?:password|passwd|token|secret|api_?key) ?[=:] ?\"?[0-9a-z_/+-]{8,}+)|(?<![0-9A-Za-z])[A-Z]{4}[0-9A-Z]{16}(?![0-9A-Za-z])",
 }
 #: What a text must hold to be searched for a kind at all.
 NEEDED = {"email": r"@|[\[(]at[\])]", "ip": r"\.[0-9]", "card": r"[0-9]", "phone": r"[0-9]", "account": r"[A-Z]{2}[0-9]{2}", "secret": r"[=:]|[A-Z0-9]{20}"}

@@ -22,8 +22,30 @@ def test_page_without_the_optional_end_of_its_head():
         assert html_text.main_text(f"<html>{head}<title>T</title><style>p {{}}</style><body><p>{LONG}</p></body></html>") == LONG
 
 
+def test_layout_names_do_not_hide_the_article():
+    for name in ("content no-sidebar", "post with-comments", "has-sidebar", "page--without-nav", "headline"):
+        page = f'<body><nav>Menu</nav><div class="{name}"><p>{LONG}</p><p>Short.</p><div class="comment-list"><p>{LONG}</p></div></div></body>'
+        assert html_text.main_text(page) == f"{LONG}\nShort."
+    for name in ("sidebar", "content sidebar", "site-footer", "comments has-replies", "cookie-notice is-open"):
+        assert html_text.main_text(f'<body><p>{LONG}</p><div class="{name}"><p>{LONG}</p></div></body>') == LONG
+
+
+def test_languages_without_listed_stop_words():
+    texts = {
+        "Dutch": "Wie vandaag door onze stad loopt ziet overal nieuwe winkels waar vroeger fabrieken stonden, want sinds vorig jaar mogen "
+                 "ondernemers hun zaak ook buiten het centrum openen zonder daarvoor eerst een vergunning aan te vragen.",
+        "Russian": "Сегодня в нашем городе открылась новая библиотека, где каждый житель может бесплатно читать книги, слушать музыку, "
+                   "смотреть старые фильмы и встречаться с друзьями после работы или учёбы почти каждый день недели.",
+        "Japanese": "今日は市内に新しい図書館が開館しました。市民は誰でも無料で本を読んだり音楽を聴いたり古い映画を見たりすることができます。" * 3,
+    }
+    for text in texts.values():
+        page = f"<body><ul><li><a href=1>Menu</a></li><li><a href=2>{text}</a></li></ul><div>{text}</div><div>2024</div><div>{text}</div><footer>{text}</footer></body>"
+        assert html_text.main_text(page) == f"{text}\n2024\n{text}"
+
+
 def test_odd_rows(spark):
-    pages = spark.createDataFrame([(1, None, "a"), (2, "", "b"), (3, "<p", "c"), (3, "<p>" * 50_000, "c"), (4, "<article>é<!-- x", "d")],
+    pages = spark.createDataFrame([(1, None, "a"), (2, "", "b"), (3, "<p", "c"), (3, "<p>" * 50_000, "c"), (4, "<article>é<!-- x", "d"), (4, "<article>é<!-- x", "d")],
                                   "page_id long, html string, text string")
     got = html_text.extract(pages).collect()
-    assert sorted((r.page_id, r.text) for r in got) == [(1, ""), (2, ""), (3, ""), (3, ""), (4, "é")]
+    assert sorted((r.page_id, r.text) for r in got) == [(1, ""), (2, ""), (3, ""), (3, ""), (4, "é"), (4, "é")]
+    assert html_text.extract(pages.limit(0)).collect() == []

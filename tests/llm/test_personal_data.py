@@ -44,5 +44,13 @@ def test_looser_spans_are_added(spark):
     assert got == {0: [("phone", 9)], 1: [("email", 0)], 2: [("secret", 0)], 3: [], 4: []}
 
 
+def test_a_long_secret_is_one_span(spark):
+    secret = "0aB-/+_9" * 70  # made up
+    texts = [f"token: {secret} and more", f"password={secret * 20}"]
+    docs = spark.createDataFrame([(i, t) for i, t in enumerate(texts * 20)], "doc_id long, text string")
+    got = {r.doc_id: [(s.start, s.end) for s in r.spans if s.kind == "secret"] for r in personal_data.find(docs).collect()}
+    assert got == {i: [(0, 7 + len(secret)) if i % 2 == 0 else (0, 9 + 20 * len(secret))] for i in range(40)}
+
+
 def test_empty_table(spark):
     assert personal_data.find(spark.createDataFrame([], "doc_id long, text string")).count() == 0
