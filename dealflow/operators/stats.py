@@ -1,10 +1,10 @@
-"""Distribution statistics per group, computed with exact aggregates.
+"""Distribution statistics per group, derived from value counts.
 
-Exact ``percentile`` keeps one counter per distinct value, and the measures
-here are whole days, so its state stays small at any row count. Per-group
-bounds are joined back to the rows with a size-checked broadcast (one row per
-group). Kernel densities are evaluated per distinct value and grid point, so
-their cost is distinct values x grid points, not rows x grid points.
+``value_counts`` reduces rows to one per group and distinct value. The measures here are
+whole days, so that table stays small at any row count; percentiles, boxes, histograms and
+densities are all exact functions of it, and a report that shows several counts once and
+passes the counts on. Per-group bounds are joined back to the counts with a size-checked
+broadcast (one row per group).
 """
 
 from __future__ import annotations
@@ -20,17 +20,39 @@ from dealflow.session import broadcast_if_small
 
 _GROUP_STATS_MAX_ROWS = 1_000_000
 
+#: Column of a counted table that says how many rows have the value.
+ROWS = "value_rows"
+
 
 def _exact(c: Column) -> Column:
     """Remove floating noise below 1e-6 before a value is rounded or compared."""
     return round_half_even(c, 6)
 
 
+def value_counts(df: DataFrame, group: Sequence[str], value: str) -> DataFrame:
+    """One row per group and distinct value that is not null, with its number of rows
+    (``ROWS``). A table that is counted already is taken as it is."""
+    if ROWS in df.columns:
+        return df
+    return df.filter(F.col(value).isNotNull()).groupBy(*group, value).agg(F.count(F.lit(1)).alias(ROWS))
+
+
+def mean(value: str) -> Column:
+    """The mean over the counted rows."""
+    return F.sum(F.col(value).cast("double") * F.col(ROWS)) / F.sum(ROWS)
+
+
+def ordered_sum(c: Column) -> Column:
+    """The sum of a term for each distinct value, added in order of size, so that it is the
+    same to the last digit however the rows are spread."""
+    return F.aggregate(F.array_sort(F.collect_list(c)), F.lit(0.0), lambda total, x: total + x)
+
+
 def quantiles(df: DataFrame, group: Sequence[str], value: str, probs: dict[str, float]) -> DataFrame:
     """Exact linearly interpolated percentiles per group, plus ``n`` and ``mean``."""
-    arr = F.percentile(F.col(value).cast("double"), F.array(*[F.lit(p) for p in probs.values()]))
-    agg = df.groupBy(*group).agg(F.count(F.col(value)).alias("n"), F.avg(F.col(value)).alias("mean"),
-                                 arr.alias("_q"))
+    counts = value_counts(df, group, value)
+    arr = F.percentile(F.col(value).cast("double"), F.array(*[F.lit(p) for p in probs.values()]), F.col(ROWS))
+    agg = counts.groupBy(*group).agg(F.sum(ROWS).alias("n"), mean(value).alias("mean"), arr.alias("_q"))
     return agg.select(*group, "n", "mean",
                       *[_exact(F.col("_q")[i]).alias(name) for i, name in enumerate(probs)])
 
@@ -42,18 +64,19 @@ def with_group_stats(df: DataFrame, stats: DataFrame, group: Sequence[str]) -> D
 
 def box_stats(df: DataFrame, group: Sequence[str], value: str) -> DataFrame:
     """Quartiles, whiskers (furthest values within 1.5 IQR) and outlier counts."""
+    df = value_counts(df, group, value)
     q = quantiles(df, group, value, {"q1": 0.25, "median": 0.5, "q3": 0.75}).drop("n", "mean")
     lo = F.col("q1") - 1.5 * (F.col("q3") - F.col("q1"))
     hi = F.col("q3") + 1.5 * (F.col("q3") - F.col("q1"))
     v = F.col(value).cast("double")
-    rows = with_group_stats(df.select(*group, value), q, group)
+    rows = with_group_stats(df, q, group)
     whiskers = rows.groupBy(*group).agg(
         F.min(F.when(v >= lo, v)).alias("lower_whisker"),
         F.max(F.when(v <= hi, v)).alias("upper_whisker"))
     out = with_group_stats(rows, whiskers, group).groupBy(*group).agg(
         F.first("q1").alias("q1"), F.first("median").alias("median"), F.first("q3").alias("q3"),
         F.first("lower_whisker").alias("lower_whisker"), F.first("upper_whisker").alias("upper_whisker"),
-        F.count_if((v < F.col("lower_whisker")) | (v > F.col("upper_whisker"))).alias("outliers"))
+        F.sum(F.when((v < F.col("lower_whisker")) | (v > F.col("upper_whisker")), F.col(ROWS)).otherwise(0)).alias("outliers"))
     return out
 
 
@@ -64,14 +87,14 @@ def histogram(df: DataFrame, group: Sequence[str], value: str, bins: int = 30) -
     ``(x - min) * bins div (max - min)``, the maximum going to the last bin.
     With min = max there is one bin of width 1. Only bins with rows appear.
     """
-    stats = df.groupBy(*group).agg(F.min(value).alias("_min"), F.max(value).alias("_max"),
-                                   F.count(F.col(value)).alias("_n"))
-    rows = with_group_stats(df.select(*group, value).filter(F.col(value).isNotNull()), stats, group)
+    df = value_counts(df, group, value)
+    stats = df.groupBy(*group).agg(F.min(value).alias("_min"), F.max(value).alias("_max"), F.sum(ROWS).alias("_n"))
+    rows = with_group_stats(df, stats, group)
     span = F.col("_max") - F.col("_min")
     b = F.when(span == 0, F.lit(0)).otherwise(
         F.least(F.expr(f"(`{value}` - _min) * {bins} div (_max - _min)"), F.lit(bins - 1)))
     counted = rows.withColumn("bin", b.cast("int")).groupBy(*group, "bin").agg(
-        F.count(F.lit(1)).alias("count"), F.first("_min").alias("_min"), F.first("_max").alias("_max"),
+        F.sum(ROWS).alias("count"), F.first("_min").alias("_min"), F.first("_max").alias("_max"),
         F.first("_n").alias("_n"))
     width = F.when(F.col("_max") == F.col("_min"), F.lit(1.0)).otherwise(
         (F.col("_max") - F.col("_min")).cast("double") / bins)
@@ -89,12 +112,15 @@ def kernel_density(df: DataFrame, group: Sequence[str], value: str, points: int
     Bandwidth is Scott's rule, sample standard deviation x n^(-1/5). Groups with
     one value or no spread give no rows.
     """
+    df = value_counts(df, group, value)
     x = F.col(value).cast("double")
-    stats = (df.groupBy(*group).agg(F.count(x).alias("_n"), F.stddev_samp(x).alias("_sd"),
-                                    F.min(x).alias("_min"), F.max(x).alias("_max"))
-             .filter((F.col("_n") > 1) & (F.col("_sd") > 0))
+    means = df.groupBy(*group).agg(F.sum(ROWS).alias("_n"), mean(value).alias("_mean"), F.min(x).alias("_min"), F.max(x).alias("_max"))
+    spread = F.sqrt(ordered_sum(F.col(ROWS) * (x - F.col("_mean")) ** 2) / (F.first("_n") - 1))
+    stats = (with_group_stats(df, means.filter("_n > 1"), group).groupBy(*group)
+             .agg(*(F.first(c).alias(c) for c in ("_n", "_min", "_max")), spread.alias("_sd"))
+             .filter(F.col("_sd") > 0)
              .withColumn("_h", F.col("_sd") * F.pow(F.col("_n").cast("double"), F.lit(-0.2))))
-    distinct = df.filter(x.isNotNull()).groupBy(*group, x.alias("_x")).agg(F.count(F.lit(1)).alias("_c"))
+    distinct = df.select(*group, x.alias("_x"), F.col(ROWS).alias("_c"))
     grid = stats.select(*group, "_n", "_h", F.posexplode(F.sequence(F.lit(0), F.lit(points - 1))).alias("point", "_j"),
                         "_min", "_max").select(
         *group, "_n", "_h", F.col("point").cast("int").alias("point"),
@@ -104,4 +130,4 @@ def kernel_density(df: DataFrame, group: Sequence[str], value: str, points: int
     kernel = F.col("_c") * F.exp(-0.5 * z * z)
     norm = F.col("_n") * F.col("_h") * F.lit(math.sqrt(2 * math.pi))
     return (distinct.join(grid, list(group), "inner")
-            .groupBy(*group, "point", "x").agg((F.sum(kernel) / F.first(norm)).alias("density")))
+            .groupBy(*group, "point", "x").agg((ordered_sum(kernel) / F.first(norm)).alias("density")))

@@ -8,6 +8,10 @@ aggregation over ``measure`` instead of three copies of the same plan:
 * v1: intake to approval, v2: approval to invoice, v3: intake to guidance set.
 
 Negative lead times are counted by the audit and left out of distributions.
+
+Every distribution is a function of how many cases have each number of days. The
+whole report therefore scans the sheet once, keeps its milestones (``with_milestones``)
+and counts the days once (``day_counts``); each section also accepts unprepared rows.
 """
 
 from __future__ import annotations
@@ -21,7 +25,7 @@ from dealflow.functions.rounding import round_half_even
 from dealflow.functions.text import norm
 from dealflow.functions.timestamps import floor_days, parse_sheet_date
 from dealflow.operators.ranking import top_k
-from dealflow.operators.stats import box_stats, histogram, kernel_density, quantiles, with_group_stats
+from dealflow.operators.stats import ROWS, box_stats, histogram, kernel_density, mean, quantiles, value_counts, with_group_stats
 from dealflow.session import use_utc
 from dealflow.sources.tables import Tables
 
@@ -38,7 +42,10 @@ def align_columns(invoiced: DataFrame) -> DataFrame:
 
 
 def with_milestones(invoiced: DataFrame) -> DataFrame:
-    """Parsed milestone dates (``*_ts``) and the completeness flag."""
+    """Parsed milestone dates (``*_ts``) and the completeness flag; rows that have
+    them are returned as they are."""
+    if "is_complete" in invoiced.columns:
+        return invoiced
     df = align_columns(invoiced)
     df = df.withColumns({f"{m}_ts": parse_sheet_date(F.col(m)) for m in MILESTONES})
     complete = None
@@ -65,6 +72,11 @@ def lead_times(invoiced: DataFrame) -> DataFrame:
             .select("deal_id", "verzekeraar", "s.measure", "s.days"))
 
 
+def day_counts(times: DataFrame) -> DataFrame:
+    """How many cases have each number of days: ``measure, days`` and the count."""
+    return value_counts(times, ["measure"], "days")
+
+
 def valid_lead_times(times: DataFrame) -> DataFrame:
     return times.filter(F.col("days") >= 0)
 
@@ -83,7 +95,8 @@ def completeness_audit(invoiced: DataFrame) -> DataFrame:
 
 def negative_duration_audit(times: DataFrame) -> DataFrame:
     """Negative lead times per measure, zero when there are none."""
-    agg = times.agg(*[F.count_if((F.col("measure") == m) & (F.col("days") < 0)).alias(m) for m in MEASURES])
+    negative = F.when(F.col("days") < 0, F.col(ROWS))
+    agg = day_counts(times).agg(*[F.coalesce(F.sum(F.when(F.col("measure") == m, negative)), F.lit(0)).alias(m) for m in MEASURES])
     return agg.select(_per_measure({m: F.col(m) for m in MEASURES}).alias("r")) \
         .select("r.measure", F.col("r.value").cast("bigint").alias("negative"))
 
@@ -94,13 +107,13 @@ def lead_time_summary(times: DataFrame) -> DataFrame:
     Bands count against the unrounded percentiles. A measure without rows has
     n = 0 and null statistics.
     """
-    valid = valid_lead_times(times)
+    valid = valid_lead_times(day_counts(times))
     probs = {"p10": 0.1, "p25": 0.25, "median": 0.5, "p75": 0.75, "p90": 0.9}
     q = quantiles(valid, ["measure"], "days", probs)
     d = F.col("days")
     bands = with_group_stats(valid, q, ["measure"]).groupBy("measure").agg(
-        F.count_if((d >= F.col("p25")) & (d <= F.col("p75"))).alias("in_iqr"),
-        F.count_if((d >= F.col("p10")) & (d <= F.col("p90"))).alias("in_p10_p90"))
+        F.sum(F.when((d >= F.col("p25")) & (d <= F.col("p75")), F.col(ROWS)).otherwise(0)).alias("in_iqr"),
+        F.sum(F.when((d >= F.col("p10")) & (d <= F.col("p90")), F.col(ROWS)).otherwise(0)).alias("in_p10_p90"))
     stats = q.join(bands, "measure", "left")
     spine = valid.sparkSession.range(1).select(F.explode(F.array(*[F.lit(m) for m in MEASURES])).alias("measure"))
     return spine.join(stats, "measure", "left").select(
@@ -175,8 +188,8 @@ def insurer_lead_times(times: DataFrame, min_n: int = 30) -> DataFrame:
 
 def overall_lead_time(times: DataFrame) -> DataFrame:
     """Unrounded mean intake-to-guidance days over all valid cases."""
-    v3 = valid_lead_times(times).filter(F.col("measure") == "v3")
-    return v3.agg(F.count(F.lit(1)).alias("n"), F.avg("days").alias("mean_days"))
+    v3 = valid_lead_times(day_counts(times)).filter(F.col("measure") == "v3")
+    return v3.agg(F.coalesce(F.sum(ROWS), F.lit(0)).alias("n"), mean("days").alias("mean_days"))
 
 
 def insurer_speed_extremes(per_insurer: DataFrame, k: int = 5) -> DataFrame:

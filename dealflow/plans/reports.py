@@ -48,18 +48,19 @@ def coach_sections(view: DataFrame) -> dict[str, DataFrame]:
     }
 
 
-def lead_time_sections(invoiced: DataFrame, times: DataFrame) -> dict[str, DataFrame]:
+def lead_time_sections(invoiced: DataFrame, times: DataFrame, counts: DataFrame) -> dict[str, DataFrame]:
+    """``invoiced`` has its milestones; ``counts`` are the day counts of ``times``."""
     shares = L.insurer_shares(invoiced)
     per_insurer = L.insurer_lead_times(times)
     return {
         "completeness_audit": L.completeness_audit(invoiced),
-        "negative_duration_audit": L.negative_duration_audit(times),
-        "lead_time_summary": L.lead_time_summary(times), "lead_time_histogram": L.lead_time_histogram(times),
-        "lead_time_density": L.lead_time_density(times), "duration_box_stats": L.duration_box_stats(times),
+        "negative_duration_audit": L.negative_duration_audit(counts),
+        "lead_time_summary": L.lead_time_summary(counts), "lead_time_histogram": L.lead_time_histogram(counts),
+        "lead_time_density": L.lead_time_density(counts), "duration_box_stats": L.duration_box_stats(counts),
         "longest_cases": L.longest_cases(times), "insurer_shares": shares,
         "top_insurer_shares": L.top_insurer_shares(shares), "largest_insurers_share": L.largest_insurers_share(shares),
         "smallest_insurers_share": L.smallest_insurers_share(shares), "insurer_lead_times": per_insurer,
-        "overall_lead_time": L.overall_lead_time(times),
+        "overall_lead_time": L.overall_lead_time(counts),
         "insurer_speed_extremes": L.insurer_speed_extremes(per_insurer),
     }
 
@@ -97,9 +98,15 @@ def coach_report_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def lead_time_report_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     use_utc(spark)
-    invoiced = Tables(spark, tables_dir).invoiced_deals
-    times = materialize(L.lead_times(invoiced))
-    return as_long(lead_time_sections(invoiced, times))
+    return as_long(lead_time_tables(Tables(spark, tables_dir).invoiced_deals))
+
+
+def lead_time_tables(invoiced: DataFrame) -> dict[str, DataFrame]:
+    """The report's sections from one scan of the sheet."""
+    cases = materialize(L.with_milestones(invoiced).select(
+        "deal_id", "verzekeraar", "declarabel_status", "is_complete", *(f"{m}_ts" for m in L.MILESTONES)))
+    times = L.lead_times(cases)
+    return lead_time_sections(cases, times, materialize(L.day_counts(times)))
 
 
 def insurer_report_job(spark: SparkSession, tables_dir: str) -> DataFrame:

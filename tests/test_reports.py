@@ -169,3 +169,13 @@ def test_profile_without_workload_still_lists_the_organisation(spark):
 def test_coach_plans_read_deals_once_and_no_contacts(spark, data_root):
     plan = coaches.coach_revenue_job(spark, f"{data_root}/sf0.001")._jdf.queryExecution().optimizedPlan().toString()
     assert plan.count("Relation [deal_id") == 1 and "Relation [contact_id" not in plan
+
+
+def test_lead_time_report_scans_the_sheet_once(spark, data_root):
+    """All sections come from the stored milestones and the counted days."""
+    from dealflow.sources.tables import Tables
+
+    invoiced = Tables(spark, os.path.join(data_root, "sf0.001")).invoiced_deals
+    for name, section in reports.lead_time_tables(invoiced).items():
+        plan = section._jdf.queryExecution().optimizedPlan().toString()
+        assert "parquet" not in plan.lower(), name
