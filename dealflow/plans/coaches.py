@@ -72,15 +72,17 @@ def revenue_benchmark(revenue: DataFrame) -> DataFrame:
 
 
 def coach_revenue_mix(revenue: DataFrame, benchmark: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
-    """Each type's share of a coach's billable count, benchmark as an extra coach."""
+    """Each type's share of a coach's billable count, benchmark as an extra coach.
+    Shares are taken from whole tenths, so that exact ties round to even."""
     coaches = revenue.select("coach", F.lit(False).alias("is_benchmark"), "billing_type",
                              F.col("n").cast("double").alias("n"), "tariff", "amount")
     bench = benchmark.select(F.lit(BENCHMARK_COACH).alias("coach"), F.lit(True).alias("is_benchmark"),
                              "billing_type", F.col("mean_n").alias("n"), _tariff(rules).alias("tariff"),
                              F.col("mean_amount").alias("amount"))
     both = coaches.unionByName(bench)
-    total = F.sum("n").over(Window.partitionBy("coach", "is_benchmark"))
-    return both.withColumn("pct", round_half_even(F.col("n") * 100.0 / total, 1))
+    tenths = _tenths(F.col("n"))
+    total = F.sum(tenths).over(Window.partitionBy("coach", "is_benchmark"))
+    return both.withColumn("pct", round_half_even(tenths * 100.0 / total, 1))
 
 
 def _tenths(c: Column) -> Column:

@@ -179,3 +179,38 @@ def test_lead_time_report_scans_the_sheet_once(spark, data_root):
     for name, section in reports.lead_time_tables(invoiced).items():
         plan = section._jdf.queryExecution().optimizedPlan().toString()
         assert "parquet" not in plan.lower(), name
+
+
+def test_metadata_audit_files_hold_their_tables(spark, data_root, tmp_path):
+    import csv
+
+    from dealflow.plans import metadata
+    from dealflow.sources.tables import Tables
+
+    t = Tables(spark, os.path.join(data_root, "sf0.001"))
+    paths = metadata.write_metadata_audit(t.property_catalog, t.pipelines, str(tmp_path / "audit"))
+    expected = {"pipelines_stages": (metadata.stage_listing(t.pipelines), metadata.LISTING_COLUMNS),
+                "deal_properties": (metadata.relevant_properties(t.property_catalog), metadata.PROPERTY_COLUMNS),
+                "stage_property_matrix": (metadata.stage_property_matrix(t.property_catalog, t.pipelines), metadata.MATRIX_COLUMNS)}
+    for name, (table, columns) in expected.items():
+        lines = []
+        for part in sorted(p for p in (tmp_path / "audit" / name).iterdir() if p.suffix == ".csv"):
+            with part.open(encoding="utf-8", newline="") as f:
+                header, *rest = csv.reader(f, delimiter=";")
+            assert header == list(columns)
+            lines += rest
+        rows = [["" if v is None else str(v) for v in r] for r in table.select(*columns).collect()]
+        assert sorted(lines) == sorted(rows), name
+    stored = spark.read.schema(t.pipelines.drop("pipeline_pos").schema).json(paths["pipelines"])
+    assert sorted(stored.collect(), key=str) == sorted(t.pipelines.drop("pipeline_pos").collect(), key=str)
+
+
+def test_leads_of_both_end_dates_count(spark):
+    from datetime import date, datetime
+
+    from dealflow.plans.territories import leads_per_pc4
+
+    times = [datetime(2025, 5, 31, 23, 59), datetime(2025, 6, 1), datetime(2025, 6, 30, 23, 59), datetime(2025, 7, 1)]
+    facts = spark.createDataFrame([(t, "1234 AB", "actief") for t in times], "createdate timestamp, postcode string, status_bucket string")
+    assert [r.leads for r in leads_per_pc4(facts, date(2025, 6, 1), date(2025, 6, 30)).collect()] == [2]
+    assert [r.leads for r in leads_per_pc4(facts).collect()] == [4]
