@@ -62,6 +62,22 @@ def groups_by_key(batches: Iterable[pa.RecordBatch], key: str, least_rows: int =
         yield columns(held)
 
 
+def bounded_groups(vectors: DataFrame, most_bytes: int) -> Iterator[tuple[pa.Table, np.ndarray]]:
+    """The different rows of ``vectors`` (vec_id, vector array<bigint>, ...) in groups of about
+    ``most_bytes`` at most, each of one vector length: its other columns, and its vectors.
+
+    For query sets that every task compares with the rows it holds: a group of known size
+    can be broadcast, however many queries there are.
+    """
+    vectors = stored(vectors.distinct().withColumn("dims", F.size("vector")))
+    for size in vectors.groupBy("dims").count().filter("dims > 0").orderBy("dims").collect():
+        groups = -(-size["count"] * size["dims"] * 8 // most_bytes)
+        for group in range(groups):
+            rows = vectors.filter((F.col("dims") == size["dims"]) & (F.pmod(F.xxhash64("vec_id", "vector"), F.lit(groups)) == group)).toArrow()
+            if rows.num_rows:
+                yield rows.drop(["vector", "dims"]), rows.column("vector").combine_chunks().flatten().to_numpy().reshape(rows.num_rows, -1)
+
+
 def components(edges: DataFrame) -> DataFrame:
     """Connected components of undirected ``edges`` (a long, b long, a <> b):
     one row (node, root) for every node but the roots, root the smallest node.

@@ -25,7 +25,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from dealflow.llm.common import stored
+from dealflow.llm.common import bounded_groups, stored
 
 SCALE = 256
 SHARD_ROWS = 8192
@@ -198,18 +198,6 @@ def _closest(index: DataFrame, group: dict[str, np.ndarray], ranges: tuple[np.nd
     return found.withColumn("rank", F.row_number().over(order)).filter(F.col("rank") <= k)
 
 
-def _groups(anchors: DataFrame) -> Iterator[dict[str, np.ndarray]]:
-    """The anchors in groups of at most about ``GROUP_BYTES``, each of one vector length."""
-    anchors = stored(anchors.distinct().withColumn("dims", F.size("vector")))
-    for size in anchors.groupBy("dims").count().filter("dims > 0").orderBy("dims").collect():
-        groups = -(-size["count"] * size["dims"] * 8 // GROUP_BYTES)
-        for group in range(groups):
-            rows = anchors.filter((F.col("dims") == size["dims"]) & (F.pmod(F.xxhash64("vec_id", "vector"), F.lit(groups)) == group)).toArrow()
-            if rows.num_rows:
-                yield {"ids": rows.column("vec_id").to_numpy(), "labels": rows.column("label").to_numpy(),
-                       "vectors": rows.column("vector").combine_chunks().flatten().to_numpy().reshape(rows.num_rows, -1)}
-
-
 def mine(vectors: DataFrame, anchors: DataFrame, positives: int = 5, negatives: int = 5) -> DataFrame:
     """(anchor_id, positive_id, rank from 1, negative_id, positive_score, negative_score).
 
@@ -223,7 +211,8 @@ def mine(vectors: DataFrame, anchors: DataFrame, positives: int = 5, negatives:
     columns = ("vec_id", "label", "vector")
     index = stored(_index(vectors.select(*columns)))
     results = []
-    for group in _groups(anchors.select(*columns)):
+    for rows, whole in bounded_groups(anchors.select(*columns), GROUP_BYTES):
+        group = {"ids": rows.column("vec_id").to_numpy(), "labels": rows.column("label").to_numpy(), "vectors": whole}
         everything = np.full((len(group["ids"]), 1), np.inf)
         close = _closest(index, group, (-everything, everything), True, positives).toArrow().to_pandas()
         anchor, place = close["anchor"].to_numpy(), close["rank"].to_numpy() - 1

@@ -146,7 +146,9 @@ def near_duplicates(docs: DataFrame, words: int = SHINGLE_WORDS, max_bits: int =
         raise ValueError("the anchors cover at most 3 differing bits")
     fps = materialize(fingerprints(docs, words))
     distinct = fps.groupBy("fp").agg(F.min("doc_id").alias("first_id"))
-    sent = distinct.select("fp", F.explode(_anchors(F.col("fp"))).alias("to")).select("fp", "to.anchor", "to.home")
+    # Each fingerprint goes to 34 places: the few bytes of all are first spread over all tasks.
+    spread = distinct.select("fp").repartition(int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    sent = spread.select("fp", F.explode(_anchors(F.col("fp"))).alias("to")).select("fp", "to.anchor", "to.home")
     edges = (sent.repartition("anchor").sortWithinPartitions("anchor")
              .mapInArrow(lambda b: _join_near(b, max_bits), "a bigint, b bigint"))
     roots = components(edges)

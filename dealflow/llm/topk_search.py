@@ -9,10 +9,14 @@ is still to come is bounded by the lengths of the query and of what is left of t
 vector. A shard stops for a block of queries once those bounds leave too few vectors to
 gain from going on, and never without them: every vector that could still belong to the
 top k is rescored exactly.
+
+Queries come in groups of a bounded size that every shard is searched for where it lies,
+so neither side is shuffled, and only k rows per query and shard leave a task.
 """
 
 from __future__ import annotations
 
+import functools
 from collections.abc import Iterable, Iterator
 
 import numpy as np
@@ -20,11 +24,13 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from dealflow.llm.common import stored
+from dealflow.llm.common import bounded_groups, stored
 
 SCALE = 256
 SHARD_VECTORS = 8192
+#: Queries that a task compares at once, and bytes of queries that all shards are searched for.
 BLOCK_QUERIES = 512
+GROUP_BYTES = 16 << 20
 #: Scoring stops when at most this share of the shard's vectors may still be in the top k.
 POSSIBLE_SHARE = 0.02
 
@@ -38,18 +44,17 @@ def whole_vectors(table: DataFrame, id_column: str, vector_column: str) -> DataF
                                      F.transform(v, lambda x: F.floor(x.cast("double") * SCALE)).alias("vector"))
 
 
-def _packed(rows: DataFrame, size: int, key: str) -> DataFrame:
-    """Blocks of about ``size`` vectors of one length: (key, dims, ids, data)."""
-    blocks = max(1, -(-rows.count() // size))
+def _shards(rows: DataFrame) -> DataFrame:
+    """Shards of about ``SHARD_VECTORS`` vectors of one length: (dims, ids, data)."""
+    shards = max(1, -(-rows.count() // SHARD_VECTORS))
 
     def pack(group: pa.Table) -> pa.Table:
-        data = group.column("vector").combine_chunks()
-        flat = (data.flatten()).to_numpy().astype("<i8")
-        return pa.table({key: group.column(key)[:1], "dims": pa.array([group.column("dims")[0].as_py()], pa.int32()),
+        flat = group.column("vector").combine_chunks().flatten().to_numpy().astype("<i8")
+        return pa.table({"dims": pa.array([group.column("dims")[0].as_py()], pa.int32()),
                          "ids": pa.array([group.column("vec_id").to_numpy().astype("<i8").tobytes()], pa.binary()), "data": pa.array([flat.tobytes()], pa.binary())})
 
-    return (rows.withColumn(key, F.pmod(F.xxhash64("vec_id", "vector"), F.lit(blocks))).withColumn("dims", F.size("vector"))
-            .groupBy(key, "dims").applyInArrow(pack, f"{key} bigint, dims int, ids binary, data binary"))
+    return (rows.withColumn("shard", F.pmod(F.xxhash64("vec_id", "vector"), F.lit(shards))).withColumn("dims", F.size("vector"))
+            .groupBy("shard", "dims").applyInArrow(pack, "dims int, ids binary, data binary"))
 
 
 def segments(vectors: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
@@ -90,31 +95,35 @@ def top_k(vectors: DataFrame, queries: DataFrame, k: int) -> DataFrame:
     ``queries`` with ``vectors`` (both: vec_id, vector array<bigint>), the query's own
     vec_id left out, ties to the smaller vec_id; all of them if there are fewer.
 
-    Rows that repeat a vec_id are vectors of their own. Every block of queries meets
-    every shard; only k rows per query and shard leave it.
+    Rows that repeat a vec_id are vectors of their own; a query that is repeated is asked once.
     """
-    shards = stored(_packed(vectors, SHARD_VECTORS, "shard"))
-    blocks = stored(_packed(queries.distinct(), BLOCK_QUERIES, "block"))
-    numbers = blocks.agg(F.coalesce(F.max("block"), F.lit(-1)).alias("last")).first()["last"]
-    if numbers < 0:
+    shards = stored(_shards(vectors))
+    results = []
+    for rows, wanted in bounded_groups(queries.select("vec_id", "vector"), GROUP_BYTES):
+        results.append(stored(_search(shards, rows.column("vec_id").to_numpy(), wanted, k)))
+    if not results:
         return vectors.sparkSession.createDataFrame([], "query_id bigint, rank int, vec_id bigint, score bigint")
-    met = (shards.withColumn("block", F.explode(F.sequence(F.lit(0), F.lit(numbers))))
-           .join(blocks.select("block", "dims", F.col("ids").alias("query_ids"), F.col("data").alias("queries")), ["block", "dims"])
-           .select("dims", "ids", "data", "query_ids", "queries")
-           .repartition(shards.sparkSession.sparkContext.defaultParallelism * 4))
+    return functools.reduce(DataFrame.unionByName, results)
+
+
+def _search(shards: DataFrame, query_ids: np.ndarray, queries: np.ndarray, k: int) -> DataFrame:
+    """The top k of one group of queries, which is small enough to be broadcast."""
+    dims = queries.shape[1]
+    shared = shards.sparkSession.sparkContext.broadcast((query_ids, queries))
 
     def search(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        numbers, wanted = shared.value
         for batch in batches:
             for row in batch.to_pylist():
-                ids, query_ids = np.frombuffer(row["ids"], "<i8"), np.frombuffer(row["query_ids"], "<i8")
-                data, wanted = (np.frombuffer(row[c], "<i8").reshape(-1, row["dims"]) for c in ("data", "queries"))
-                found = list(shard_top(data, ids, wanted, query_ids, k))
-                yield pa.record_batch([
-                    pa.array(np.concatenate([np.full(len(i), query_ids[q]) for q, i, _ in found])),
-                    pa.array(np.concatenate([np.full(len(i), q) for q, i, _ in found])),
-                    pa.array(np.concatenate([i for _, i, _ in found])), pa.array(np.concatenate([s for *_, s in found]))],
-                    names=["query_id", "number", "vec_id", "score"])
-
-    best = met.mapInArrow(search, "query_id bigint, number bigint, vec_id bigint, score bigint")
-    order = Window.partitionBy("query_id").orderBy(F.col("score").desc(), "vec_id")
+                ids, data = np.frombuffer(row["ids"], "<i8"), np.frombuffer(row["data"], "<i8").reshape(-1, dims)
+                for at in range(0, len(numbers), BLOCK_QUERIES):
+                    found = list(shard_top(data, ids, wanted[at:at + BLOCK_QUERIES], numbers[at:at + BLOCK_QUERIES], k))
+                    yield pa.record_batch([
+                        pa.array(np.concatenate([np.full(len(i), numbers[at + q]) for q, i, _ in found])),
+                        pa.array(np.concatenate([np.full(len(i), at + q) for q, i, _ in found])),
+                        pa.array(np.concatenate([i for _, i, _ in found])), pa.array(np.concatenate([s for *_, s in found]))],
+                        names=["query_id", "number", "vec_id", "score"])
+
+    best = shards.filter(F.col("dims") == dims).select("ids", "data").mapInArrow(search, "query_id bigint, number bigint, vec_id bigint, score bigint")
+    order = Window.partitionBy("number").orderBy(F.col("score").desc(), "vec_id")
     return best.withColumn("rank", F.row_number().over(order)).filter(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")

@@ -8,7 +8,8 @@ from dealflow.llm import topk_search
 
 def test_equals_brute_force_with_ties_and_odd_vectors(spark, monkeypatch):
     monkeypatch.setattr(topk_search, "SHARD_VECTORS", 100)
-    monkeypatch.setattr(topk_search, "BLOCK_QUERIES", 7)
+    monkeypatch.setattr(topk_search, "BLOCK_QUERIES", 3)
+    monkeypatch.setattr(topk_search, "GROUP_BYTES", 1000)
     rng = random.Random(3)
     vectors = {i: [rng.gauss(0, 0.3) for _ in range(16)] for i in range(600)}
     for i in range(60, 90):
@@ -26,6 +27,13 @@ def test_equals_brute_force_with_ties_and_odd_vectors(spark, monkeypatch):
         assert sorted(found) == [(n, i, -s) for n, (s, i) in enumerate(scores, 1)]
 
 
+def test_repeated_rows(spark):
+    table = spark.createDataFrame([(0, [1.0]), (0, [1.0]), (1, [2.0]), (1, [2.0]), (2, [3.0])], "id long, v array<double>")
+    whole = topk_search.whole_vectors(table, "id", "v")
+    got = topk_search.top_k(whole, whole.filter("vec_id = 0"), 5).orderBy("rank").collect()
+    assert [(r.query_id, r.rank, r.vec_id) for r in got] == [(0, 1, 2), (0, 2, 1), (0, 3, 1)]
+
+
 def test_few_and_no_vectors(spark):
     table = spark.createDataFrame([(0, [1.0]), (1, [2.0]), (2, [-1.0])], "id long, v array<double>")
     whole = topk_search.whole_vectors(table, "id", "v")
