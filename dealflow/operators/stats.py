@@ -114,10 +114,11 @@ def kernel_density(df: DataFrame, group: Sequence[str], value: str, points: int
     """
     df = value_counts(df, group, value)
     x = F.col(value).cast("double")
-    means = df.groupBy(*group).agg(F.sum(ROWS).alias("_n"), mean(value).alias("_mean"), F.min(x).alias("_min"), F.max(x).alias("_max"))
-    spread = F.sqrt(ordered_sum(F.col(ROWS) * (x - F.col("_mean")) ** 2) / (F.first("_n") - 1))
-    stats = (with_group_stats(df, means.filter("_n > 1"), group).groupBy(*group)
-             .agg(*(F.first(c).alias(c) for c in ("_n", "_min", "_max")), spread.alias("_sd"))
+    # The distinct values of a group are few, so its spread is taken from their list in order.
+    values = F.array_sort(F.collect_list(F.struct(x.alias("x"), F.col(ROWS).alias("n"))))
+    squares = F.aggregate("_values", F.lit(0.0), lambda total, v: total + v["n"] * (v["x"] - F.col("_mean")) * (v["x"] - F.col("_mean")))
+    stats = (df.groupBy(*group).agg(F.sum(ROWS).alias("_n"), mean(value).alias("_mean"), F.min(x).alias("_min"), F.max(x).alias("_max"), values.alias("_values"))
+             .filter("_n > 1").withColumn("_sd", F.sqrt(squares / (F.col("_n") - 1))).drop("_values", "_mean")
              .filter(F.col("_sd") > 0)
              .withColumn("_h", F.col("_sd") * F.pow(F.col("_n").cast("double"), F.lit(-0.2))))
     distinct = df.select(*group, x.alias("_x"), F.col(ROWS).alias("_c"))
