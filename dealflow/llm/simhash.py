@@ -11,6 +11,8 @@ fewer, one half differs in at most one bit. There the anchor nearest to one of
 them lies within 1 + 1 bits of the other. So each fingerprint goes to its nearest
 anchor and to every anchor within distance 2 (17 a half), and is compared only
 with the fingerprints that meet it there. No link is lost, and none is capped.
+Where very many meet, they are split into blocks and every two blocks are compared
+in a task of their own.
 """
 
 from __future__ import annotations
@@ -25,11 +27,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from dealflow.llm.common import components, groups_by_key
-from dealflow.session import materialize
+from dealflow.session import broadcast_if_small, materialize
 
 SHINGLE_WORDS = 3
 MAX_BITS = 3
 HASH_SEED = 42
+#: Most fingerprints of one anchor that are compared in one place, and most split
+#: anchors that are broadcast; beyond that they are joined by a shuffle.
+BLOCK = 1 << 13
+MAX_BROADCAST_ANCHORS = 1_000_000
 
 
 def fingerprint(text: str | None, words: int = SHINGLE_WORDS) -> int:
@@ -87,12 +93,35 @@ def _anchors(fp: Column) -> Column:
     return F.concat(_half_anchors(fp, 0), _half_anchors(fp, 1))
 
 
+def _comparisons(spread: DataFrame, block: int) -> DataFrame:
+    """(place, fp, home): where each of the fingerprints ``spread`` (fp) is compared.
+
+    An anchor with up to ``block`` fingerprints is one place. A larger one is a square
+    of places: those at home there go to all places of their row, and all that
+    meet them go to all places of their column, so each two still meet in one.
+    """
+    sent = spread.select("fp", F.explode(_anchors(F.col("fp"))).alias("to")).select("fp", "to.anchor", "to.home")
+    large = materialize(sent.groupBy("anchor").count().filter(F.col("count") > block)
+                        .select("anchor", F.ceil(F.col("count") / block).cast("int").alias("blocks")))
+    sent = sent.join(broadcast_if_small(large, MAX_BROADCAST_ANCHORS), "anchor", "left")
+    own = F.pmod(F.xxhash64("fp"), F.col("blocks")).cast("int")
+    every = F.sequence(F.lit(0), F.col("blocks") - 1)
+
+    def place(row: Column, column: Column, home: bool) -> Column:
+        return F.struct(F.xxhash64("anchor", row, column).alias("place"), F.lit(home).alias("home"))
+
+    as_home = F.when(F.col("home"), F.transform(every, lambda i: place(own, i, True))).otherwise(F.array().cast("array<struct<place:bigint,home:boolean>>"))
+    places = F.when(F.col("blocks").isNull(), F.array(F.struct(F.xxhash64("anchor").alias("place"), "home"))).otherwise(
+        F.concat(as_home, F.transform(every, lambda i: place(i, own, False))))
+    return sent.select("fp", F.explode(places).alias("at")).select("at.place", "fp", "at.home")
+
+
 def _join_near(batches: Iterable[pa.RecordBatch], max_bits: int) -> Iterator[pa.RecordBatch]:
-    """Compare the fingerprints of each anchor; one edge (a, b) for each
+    """Compare the fingerprints of each place; one edge (a, b) for each
     fingerprint that links, to the smallest one it is joined with here, however
     many pairs link."""
-    for data in groups_by_key(batches, "anchor"):
-        key, fp, home = data["anchor"], data["fp"].astype(np.int64), data["home"].astype(bool)
+    for data in groups_by_key(batches, "place"):
+        key, fp, home = data["place"], data["fp"].astype(np.int64), data["home"].astype(bool)
         start = np.flatnonzero(np.r_[True, key[1:] != key[:-1]])
         size = np.diff(np.r_[start, len(key)])
         nodes, node = np.unique(fp, return_inverse=True)
@@ -148,8 +177,7 @@ def near_duplicates(docs: DataFrame, words: int = SHINGLE_WORDS, max_bits: int =
     distinct = fps.groupBy("fp").agg(F.min("doc_id").alias("first_id"))
     # Each fingerprint goes to 34 places: the few bytes of all are first spread over all tasks.
     spread = distinct.select("fp").repartition(int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")))
-    sent = spread.select("fp", F.explode(_anchors(F.col("fp"))).alias("to")).select("fp", "to.anchor", "to.home")
-    edges = (sent.repartition("anchor").sortWithinPartitions("anchor")
+    edges = (_comparisons(spread, BLOCK).repartition("place").sortWithinPartitions("place")
              .mapInArrow(lambda b: _join_near(b, max_bits), "a bigint, b bigint"))
     roots = components(edges)
     grouped = distinct.join(roots, distinct.fp == roots.node, "left").select(

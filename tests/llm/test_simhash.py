@@ -1,6 +1,7 @@
 import random
 from itertools import combinations
 
+import pytest
 import xxhash
 from pyspark.sql import functions as F
 
@@ -37,7 +38,9 @@ def test_fingerprint_equals_the_plain_definition():
     assert [simhash.fingerprint(t) % 2**64 for t in texts] == [plain_fingerprint(t) for t in texts]
 
 
-def test_components_equal_all_pairs(spark):
+@pytest.mark.parametrize("block", [simhash.BLOCK, 2])
+def test_components_equal_all_pairs(spark, monkeypatch, block):
+    monkeypatch.setattr(simhash, "BLOCK", block)
     rng = random.Random(5)
     words = [f"w{i}" for i in range(400)]
     texts = {}
