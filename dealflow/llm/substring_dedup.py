@@ -10,13 +10,15 @@ minima, so neighbouring windows with one minimum form a stretch that is found ag
 wherever its text is repeated. Spark's external sort brings stretches with the same
 minimum together. Stretches that are equal as a whole are repeated as a whole. Where
 stretches with the same minimum differ, as they do at the ends of repeated passages,
-each of their windows is compared on its own.
+each of their windows is compared on its own. What a task sees repeated among its own
+texts it settles itself and passes on once, so frequent passages don't pile up in one place.
 """
 
 from __future__ import annotations
 
 import functools
 import hashlib
+from collections import Counter
 from collections.abc import Iterable, Iterator
 
 import numpy as np
@@ -30,6 +32,8 @@ from dealflow.llm.common import stored
 LENGTH = 400
 #: Very long texts are hashed so many bytes at a time.
 CHUNK = 1 << 20
+#: Windows that a task compares among themselves before it passes them on.
+WINDOWS = 1 << 20
 #: The hash's base, odd and so invertible modulo 2**64, and the seed of the bytes' random values.
 BASE = 0x9E3779B97F4A7C15
 SEED = 20
@@ -88,6 +92,35 @@ def stretches(text: bytes, length: int) -> Iterator[tuple[np.ndarray, ...]]:
         yield (start + at, count, low[start], hashes.of(start, start + count + length - 1) ^ count.astype(np.uint64), again.astype(np.int64))
 
 
+def _first_and_repeated(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """For each key whether it is the first of its kind, and whether there are more of it."""
+    _, at, kind, count = np.unique(keys, return_index=True, return_inverse=True, return_counts=True)
+    first = np.zeros(len(keys), bool)
+    first[at] = True
+    return first, count[kind] > 1
+
+
+def _compare_windows(text_hash: np.ndarray, start: np.ndarray, window: np.ndarray, alone: np.ndarray) -> pa.RecordBatch:
+    """What others must know of these windows (in order of text and start), and the
+    repeats found among them: (text_hash, start, window, n).
+
+    n is 1 for a window to ask about and 0 for one that only counts. Neighbouring
+    windows that are known to be repeated are one row with minus their number; its
+    ``window`` is the text's hash, which no other row is meant to equal.
+    """
+    first, repeated = _first_and_repeated(window)
+    asked = alone & ~repeated
+    counts = first & ~asked
+    known = np.flatnonzero(alone & repeated)
+    new = np.flatnonzero(np.r_[True, (text_hash[known][1:] != text_hash[known][:-1]) | (start[known][1:] != start[known][:-1] + 1)][:len(known)])
+    size = np.diff(np.r_[new, len(known)])
+    known = known[new]
+    none = np.zeros(counts.sum(), np.int64)
+    return pa.record_batch([pa.array(np.concatenate(c)) for c in (
+        (text_hash[asked], none, text_hash[known]), (start[asked], none, start[known]),
+        (window[asked], window[counts], text_hash[known]), (np.ones(asked.sum(), np.int64), none, -size))], names=["text_hash", "start", "window", "n"])
+
+
 def _compressed(texts: DataFrame) -> DataFrame:
     """``texts`` with their last column compressed, for a shuffle a third smaller."""
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -103,15 +136,21 @@ def _repeated(texts: DataFrame, length: int) -> DataFrame:
     def sample(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             out: list[tuple[np.ndarray, ...]] = []
-            for key, text in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), strict=True):
-                out += [(np.full(len(s[0]), key), *s) for s in stretches(text, length)]
+            keys = batch.column(0).to_pylist()
+            times = Counter(keys)
+            for key, text in dict(zip(keys, batch.column(1).to_pylist(), strict=True)).items():
+                out += [(np.full(len(s[0]), key), *s, np.full(len(s[0]), times[key])) for s in stretches(text, length)]
             if out:
-                columns = [np.concatenate(c).view(np.int64) for c in zip(*out, strict=True)]
-                yield pa.record_batch([pa.array(c) for c in columns], names=["text_hash", "start", "n", "low", "whole", "again"])
-
-    found = texts.mapInArrow(sample, "text_hash bigint, start bigint, n bigint, low bigint, whole bigint, again bigint")
+                key, start, n, low, whole, again, copies = (np.concatenate(c).view(np.int64) for c in zip(*out, strict=True))
+                first, repeated = _first_and_repeated(whole)
+                # The first of several equal stretches stands for them; the others are settled and meet nobody.
+                settled = repeated & ~first
+                columns = key, start, n, np.where(settled, key, low), np.where(settled, 0, whole), again * ~settled, copies + repeated
+                yield pa.record_batch([pa.array(c) for c in columns], names=["text_hash", "start", "n", "low", "whole", "again", "copies"])
+
+    found = texts.mapInArrow(sample, "text_hash bigint, start bigint, n bigint, low bigint, whole bigint, again bigint, copies bigint")
     same = Window.partitionBy("low", "whole")
-    found = found.withColumn("copies", F.count(F.lit(1)).over(same)).withColumn(
+    found = found.withColumn("copies", F.sum("copies").over(same)).withColumn(
         "number", F.row_number().over(same.orderBy("text_hash", "start"))).withColumn(
         "differ", (F.col("again") > 0) | (
             F.min("whole").over(Window.partitionBy("low")) != F.max("whole").over(Window.partitionBy("low"))))
@@ -123,22 +162,28 @@ def _repeated(texts: DataFrame, length: int) -> DataFrame:
 
     def windows(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         unpack = zstandard.ZstdDecompressor().decompress
+        held: list[tuple[np.ndarray, ...]] = []
+        rows = 0
         for batch in batches:
             for key, text, parts in zip(*(batch.column(c).to_pylist() for c in range(3)), strict=True):
                 data = np.frombuffer(unpack(text), np.uint8)
-                for part in parts:
+                for part in sorted(parts, key=lambda p: p["start"]):
                     hashes = Hashes(data[part["start"]:part["start"] + part["n"] + length - 1]).all(length)
+                    n = len(hashes)
                     # Only windows that stand alone are asked about; the others just count.
-                    yield pa.record_batch([pa.array(np.full(len(hashes), key * part["alone"])),
-                                           pa.array((part["start"] + np.arange(len(hashes))) * part["alone"]),
-                                           pa.array(hashes.view(np.int64)), pa.array(np.full(len(hashes), part["alone"]))],
-                                          names=["text_hash", "start", "window", "alone"])
+                    held.append((np.full(n, key), part["start"] + np.arange(n), hashes.view(np.int64), np.full(n, part["alone"])))
+                    rows += n
+                    if rows >= WINDOWS:
+                        yield _compare_windows(*map(np.concatenate, zip(*held, strict=True)))
+                        held, rows = [], 0
+        if held:
+            yield _compare_windows(*map(np.concatenate, zip(*held, strict=True)))
 
     single = (_compressed(texts).join(open_ends.hint("shuffle_hash"), "text_hash").select("text_hash", "text", "parts")
-              .mapInArrow(windows, "text_hash bigint, start bigint, window bigint, alone boolean"))
-    single = single.withColumn("copies", F.count(F.lit(1)).over(Window.partitionBy("window"))).filter("copies > 1 and alone")
-    runs = found.filter("copies > 1").select("text_hash", "start", (F.col("start") + F.col("n") + length - 1).alias("end")).unionByName(
-        single.select("text_hash", "start", (F.col("start") + length).alias("end")))
+              .mapInArrow(windows, "text_hash bigint, start bigint, window bigint, n bigint"))
+    single = single.withColumn("copies", F.count(F.lit(1)).over(Window.partitionBy("window"))).filter("n < 0 or (n = 1 and copies > 1)")
+    runs = found.filter("copies > 1").select("text_hash", "start", "n").unionByName(single.select("text_hash", "start", F.abs("n").alias("n"))).select(
+        "text_hash", "start", (F.col("start") + F.col("n") + length - 1).alias("end"))
     return runs.groupBy("text_hash").agg(F.collect_set(F.struct("start", "end")).alias("runs"))
 
 

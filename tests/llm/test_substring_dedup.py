@@ -2,6 +2,8 @@ import hashlib
 import random
 from collections import Counter
 
+import pytest
+
 from dealflow.llm import substring_dedup
 
 
@@ -17,8 +19,10 @@ def plain(texts, length):
         yield sum(gone), spans, bytes(b for b, g in zip(d, gone, strict=True) if not g)
 
 
-def test_equals_brute_force(spark, monkeypatch):
+@pytest.mark.parametrize("windows", [substring_dedup.WINDOWS, 50])
+def test_equals_brute_force(spark, monkeypatch, windows):
     monkeypatch.setattr(substring_dedup, "CHUNK", 700)
+    monkeypatch.setattr(substring_dedup, "WINDOWS", windows)
     substring_dedup._tables.cache_clear()
     rng = random.Random(8)
 
@@ -30,6 +34,8 @@ def test_equals_brute_force(spark, monkeypatch):
     for _ in range(120):
         texts.append("".join(rng.choice([word(rng.randint(1, 120)), (s := rng.choice(shared))[rng.randrange(len(s) // 2):]]) for _ in range(rng.randint(1, 5))))
     texts += texts[20:24]
+    # A third of all rows: copies of one text, exact and with an ending of their own.
+    texts += [texts[30]] * 30 + [texts[31] + word(50) for _ in range(30)]
     docs = spark.createDataFrame([(i, t, 0) for i, t in enumerate(texts)], "doc_id long, text string, n_bytes int")
     got = {r.doc_id: r for r in substring_dedup.remove_repeated_strings(docs, 40).collect()}
     assert len(got) == len(texts)
