@@ -1,4 +1,5 @@
 import os
+import re
 from datetime import date, datetime
 
 from pyspark.sql import functions as F
@@ -193,3 +194,21 @@ def test_stream_reader_ignores_unfinished_attempts(spark, tmp_path):
     table = tmp_path / "table"
     (table / "batch_id=0" / "attempt=unfinished").mkdir(parents=True)
     assert read_stream_table(spark, str(table)).count() == 0
+
+
+def test_the_jvm_can_compile_every_step_of_the_fact_table(spark, capsys):
+    """It leaves methods from 8,000 bytes on interpreted, which is many times slower."""
+    settings = {"spark.sql.adaptive.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}  # the plan of large tables
+    before = {name: spark.conf.get(name) for name in settings}
+    for name, value in settings.items():
+        spark.conf.set(name, value)
+    try:
+        deals = deals_df(spark, [("1", {"createdate": "2025-05-01"}, 0, 0)])
+        facts = deal_facts(deals, pipelines_df(spark), owners_df(spark), contacts_df(spark, [("c1", {}, 0, 0)]),
+                           history_df(spark, [("1", "x", "v", "2025-05-01", None)]))
+        facts.explain("codegen")
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
+    sizes = [int(n) for n in re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out)]
+    assert sizes and max(sizes) < 8000

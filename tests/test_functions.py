@@ -115,3 +115,11 @@ def test_repeated_map_keys_keep_the_first_value(spark, tmp_path):
             if k not in [x for x, _ in firsts]:
                 firsts.append((k, v))
         assert got[rid] == (dict(firsts).get("k"), firsts), rid
+
+
+def test_strip_removes_every_unicode_white_space(spark):
+    char = F.decode(F.unhex(F.lpad(F.hex("id"), 4, "0")), "UTF-16BE")
+    chars = spark.range(0x10000).filter("id not between 55296 and 57343").select(F.concat(char, F.lit("a b"), char, F.lit(" ")).alias("v"))
+    wrong = chars.filter(strip("v") != F.regexp_replace("v", r"(?U)^\s+|\s+$", ""))
+    assert wrong.count() == 0
+    assert chars.filter(strip("v") == "a b").count() == 25
